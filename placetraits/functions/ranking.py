@@ -29,23 +29,23 @@ def number_rows(
     (arrival counters, roster numbers) give buckets of similar size.
     """
     by = list(by)
-    bucketed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    bucketed = df.withColumn("__nr_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
     local = bucketed.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(order_col)),
+        "__nr_local",
+        F.row_number().over(Window.partitionBy(*by, "__nr_bucket").orderBy(order_col)),
     )
-    sizes = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(*by, "__nr_bucket").agg(F.count(F.lit(1)).alias("__nr_n"))
+    before = Window.partitionBy(*by).orderBy("__nr_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        *by, "__nr_bucket", F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_offset")
     )
     if not by:
         # One row per bucket: bounded by the key range over the bucket width.
         offsets = F.broadcast(offsets)
     return (
-        local.join(offsets, [*by, "_bucket"])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_offset")
+        local.join(offsets, [*by, "__nr_bucket"])
+        .withColumn(name, (F.col("__nr_offset") + F.col("__nr_local")).cast("long"))
+        .drop("__nr_bucket", "__nr_local", "__nr_offset")
     )
 
 

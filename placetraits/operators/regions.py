@@ -125,3 +125,25 @@ def box_overlaps(boxes: DataFrame) -> DataFrame:
         F.col("b.region").alias("region_b"),
         (within("a", "b") | within("b", "a")).alias("contains"),
     )
+
+
+MAX_LITERAL_BOXES = 256
+
+
+def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
+    """Column test "the row's point lies in a valid box", with the boxes inlined.
+
+    For streams, where a flag cannot be joined back per message.  The valid
+    boxes are read once and their number is checked.
+    """
+    rows = usable_boxes(boxes).limit(max_boxes + 1).collect()
+    if len(rows) > max_boxes:
+        raise ValueError(f"more than {max_boxes} valid boxes to inline")
+    if not rows:
+        return F.lit(False)
+    lon, lat = F.col("lon"), F.col("lat")
+    test = None
+    for r in rows:
+        one = lon.between(F.lit(r["west"]), F.lit(r["east"])) & lat.between(F.lit(r["south"]), F.lit(r["north"]))
+        test = one if test is None else test | one
+    return F.coalesce(test, F.lit(False))
