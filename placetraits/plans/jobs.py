@@ -500,3 +500,41 @@ def region_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lex.region_top_words(_batched(spark, tables_dir), _recent(spark, tables_dir), 20)
+
+
+# ---------------------------------------------------------------- models
+
+def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    values, _ = _wide(spark, tables_dir)
+    return prof.user_vectors(values)
+
+
+def cluster_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored users grouped into four clusters of similar profiles, across regions."""
+    from ..operators.models import cluster_profiles
+
+    return cluster_profiles(_points(spark, tables_dir), k=4)
+
+
+def predict_region_from_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region predicted from each scored user's profile, with a held-out split."""
+    from ..operators.models import predict_regions
+
+    return predict_regions(_points(spark, tables_dir))
+
+
+def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's bundled recent content scored by a model on the executors.
+
+    The replies are stored before they are read again, since a retried task
+    would run the model a second time.
+    """
+    from ..operators.model_scoring import score_with
+
+    work = job_dir(spark, tables_dir, "score_with_model")
+    bundles = tl.bundle_content(tl.content_item_rows(_recent(spark, tables_dir), config.SOURCE_ID))
+    replies = sinks.write_table(score_with(bundles), f"{work}/replies")
+    status = sc.score_lookup_status(replies)
+    return status.join(bundles.select("screen_name", "n_items"), "screen_name").join(
+        replies.select("screen_name", "body"), "screen_name"
+    ).select("screen_name", "status", "http_status", "n_items", "body")
