@@ -27,8 +27,12 @@ PARSED_COLUMNS = [
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``: a row the recorder wrote twice is a whole-row copy."""
-    return feed.dropDuplicates(["seq"])
+    """One row per ``seq``: a row the recorder wrote twice is a whole-row copy.
+
+    Dropping whole-row copies is a hash aggregate with map-side combining;
+    keeping the first row per ``seq`` instead would need a sort of the feed.
+    """
+    return feed.select("seq", "received_at", "value").distinct()
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:

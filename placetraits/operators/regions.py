@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..config import MAX_BROADCAST_BOXES
 
 BOX_COLUMNS = ["priority", "region", "west", "south", "east", "north"]
+# Up to this many boxes, "inside any box" is an inlined expression.
+MAX_LITERAL_BOXES = 256
 
 
 def box_is_valid() -> F.Column:
@@ -88,9 +90,12 @@ def tag_regions(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
 def flag_in_any_box(points: DataFrame, boxes: DataFrame, key: str = "seq") -> DataFrame:
     """Adds ``in_box``: the point lies in at least one valid box (null point: false).
 
-    ``key`` must identify a point row.  The tagged keys are joined back, so the
-    flag costs one range join and an equi-join on the key.
+    With up to ``MAX_LITERAL_BOXES`` valid boxes the test is an inlined
+    expression, so the rows are read once and nothing is joined.  With more,
+    the tagged keys (``key`` must identify a point row) are joined back.
     """
+    if usable_boxes(boxes).limit(MAX_LITERAL_BOXES + 1).count() <= MAX_LITERAL_BOXES:
+        return points.withColumn("in_box", in_any_box_expr(boxes))
     tagged = tag_points(points.select(key, "lon", "lat"), boxes).select(key).distinct()
     return points.join(tagged.withColumn("in_box", F.lit(True)), key, "left").withColumn(
         "in_box", F.coalesce(F.col("in_box"), F.lit(False))
@@ -127,8 +132,6 @@ def box_overlaps(boxes: DataFrame) -> DataFrame:
     )
 
 
-MAX_LITERAL_BOXES = 256
-
 
 def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
     """Column test "the row's point lies in a valid box", with the boxes inlined.

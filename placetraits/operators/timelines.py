@@ -85,15 +85,19 @@ def timeline_lookup_status(pages: DataFrame, posts: DataFrame | None = None) ->
     )
 
 
+POST_COLUMNS = ["screen_name", "post_id", "created_at", "user_id", "text", "lang", "reply_to"]
+
+
 def ranked_posts(posts: DataFrame, limit: int | None) -> DataFrame:
     """Each user's distinct posts ranked by id, highest first, up to ``limit``.
 
     A dense rank gives copies of a post the same rank, so ranks count distinct
-    posts; the limit is applied per map partition before the shuffle, and the
-    copies are then dropped without another shuffle.
+    posts; the limit is applied per map partition before the shuffle.  Copies
+    of a post are identical, so they are then dropped as whole rows, a hash
+    aggregate on the partitioning the window already made.
     """
-    ranked = top_n(posts, ["screen_name"], [F.col("post_id").desc()], limit, dense=True)
-    return ranked.dropDuplicates(["screen_name", "post_id"])
+    ranked = top_n(posts.select(*POST_COLUMNS), ["screen_name"], [F.col("post_id").desc()], limit, dense=True)
+    return ranked.distinct()
 
 
 def recent_posts(posts: DataFrame, page_size: int = PAGE_SIZE, pages: int = PAGES) -> DataFrame:
