@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..config import MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
 from .messages import number_arrivals
-from .regions import tag_points, usable_boxes
+from .regions import MAX_LITERAL_BOXES, first_box_expr, tag_points, usable_boxes
 
 
 def sightings(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -39,7 +39,11 @@ def sightings(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def first_seen_users(sights: DataFrame) -> DataFrame:
-    """Each author's first public sighting in any box; two boxes: lower priority."""
+    """Each author's first public sighting in any box; two boxes: lower priority.
+
+    ``sights`` has a row per (message, box).  Rows are ordered by (seq,
+    priority); see :func:`first_seen_from_messages` for the single-row form.
+    """
     first = F.min(F.struct("seq", "priority", "region", "idx")).alias("f")
     return sights.groupBy("screen_name").agg(first).select(
         "screen_name",
@@ -50,6 +54,27 @@ def first_seen_users(sights: DataFrame) -> DataFrame:
     )
 
 
+def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+    """:func:`first_seen_users` computed from messages with one row each.
+
+    Each public message is labelled with its lowest-priority box by an inlined
+    test, so no row is duplicated and the per-author minimum is a hash
+    aggregate of fixed-width columns (``min_by``).  The box name is looked up
+    afterwards from the small box table.
+    """
+    numbered = number_arrivals(parsed).filter(F.col("protected") == F.lit(False))
+    labelled = numbered.select("screen_name", "seq", "idx", first_box_expr(boxes).alias("priority")).filter(
+        F.col("priority").isNotNull()
+    )
+    firsts = labelled.groupBy("screen_name").agg(
+        F.min("seq").alias("first_seq"),
+        F.min_by("idx", "seq").alias("idx"),
+        F.min_by("priority", "seq").alias("priority"),
+    )
+    names = usable_boxes(boxes).select("priority", "region")
+    return firsts.join(F.broadcast(names), "priority").select("screen_name", "first_seq", "idx", "priority", "region")
+
+
 def cap_per_region(first_seen: DataFrame, quota: int | None = QUOTA) -> DataFrame:
     """The first ``quota`` users of each region by first sighting, with rank."""
     ranked = top_n(first_seen, ["region"], [F.col("first_seq")], quota)
@@ -58,16 +83,23 @@ def cap_per_region(first_seen: DataFrame, quota: int | None = QUOTA) -> DataFram
     )
 
 
-def roster_first_seen(sights: DataFrame, quota: int | None = QUOTA) -> DataFrame:
-    capped = cap_per_region(first_seen_users(sights), quota)
+def roster_first_seen(first_seen: DataFrame, quota: int | None = QUOTA) -> DataFrame:
+    """The first-seen policy roster from :func:`first_seen_users` rows."""
+    capped = cap_per_region(first_seen, quota)
     return capped.select("idx", "region", "screen_name")
 
 
+def first_seen(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+    """First sightings, by the single-row path when the boxes can be inlined."""
+    if usable_boxes(boxes).limit(MAX_LITERAL_BOXES + 1).count() <= MAX_LITERAL_BOXES:
+        return first_seen_from_messages(parsed, boxes)
+    return first_seen_users(sightings(parsed, boxes))
+
+
 def first_sighting_per_box(sights: DataFrame) -> DataFrame:
     """One row per (box, author): the author's first sighting in that box."""
-    first = F.min(F.struct("seq", "idx")).alias("f")
-    return sights.groupBy("priority", "region", "screen_name").agg(first).select(
-        "priority", "region", "screen_name", F.col("f.seq").alias("first_seq"), F.col("f.idx").alias("idx")
+    return sights.groupBy("priority", "region", "screen_name").agg(
+        F.min("seq").alias("first_seq"), F.min_by("idx", "seq").alias("idx")
     )
 
 

@@ -26,23 +26,33 @@ def top_posters_per_region(sights: DataFrame, k: int = 10) -> DataFrame:
 
 
 def author_activity(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Per account: messages, distinct posts, public and tagged messages, feed share."""
+    """Per account: messages, distinct posts, public and tagged messages, feed share.
+
+    Counts are first reduced per (account, screen name), a hash aggregate, so
+    picking the name of the latest message only touches those few pairs.
+    """
     usable = flag_in_any_box(usable_messages(parsed), boxes)
-    total = usable.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    per_user = usable.groupBy("user_id").agg(
-        F.max(F.struct("seq", "screen_name")).alias("_last"),
-        F.count(F.lit(1)).alias("n_messages"),
-        F.countDistinct("post_id").alias("n_posts"),
-        F.sum((F.col("protected") == F.lit(False)).cast("long")).alias("n_public"),
-        F.sum(F.col("in_box").cast("long")).alias("n_tagged"),
+    per_name = usable.groupBy("user_id", "screen_name").agg(
+        F.max("seq").alias("_last_seq"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum((F.col("protected") == F.lit(False)).cast("long")).alias("_pub"),
+        F.sum(F.col("in_box").cast("long")).alias("_tag"),
+    )
+    per_user = per_name.groupBy("user_id").agg(
+        F.max_by("screen_name", "_last_seq").alias("last_name"),
+        F.sum("_n").alias("n_messages"),
+        F.sum("_pub").alias("n_public"),
+        F.sum("_tag").alias("n_tagged"),
     )
-    return per_user.select(
+    posts = usable.select("user_id", "post_id").distinct().groupBy("user_id").agg(F.count("post_id").alias("n_posts"))
+    total = per_name.agg(F.sum("_n").alias("n")).first()["n"] or 0
+    return per_user.join(posts, "user_id", "left").select(
         "user_id",
-        F.col("_last.screen_name").alias("last_name"),
-        "n_messages",
-        "n_posts",
+        "last_name",
+        F.col("n_messages").cast("long").alias("n_messages"),
+        F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts"),
         F.coalesce(F.col("n_public"), F.lit(0)).cast("long").alias("n_public"),
-        F.col("n_tagged").cast("long").alias("n_tagged"),
+        F.coalesce(F.col("n_tagged"), F.lit(0)).cast("long").alias("n_tagged"),
         exact_ratio(F.col("n_messages"), F.lit(total)).alias("share"),
     )
 

@@ -133,6 +133,23 @@ def box_overlaps(boxes: DataFrame) -> DataFrame:
 
 
 
+def first_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
+    """Priority of the lowest-priority valid box holding the row's point, or null.
+
+    The boxes are read once (their number checked) and inlined, so each row is
+    tested without a join and keeps a single row.
+    """
+    rows = usable_boxes(boxes).orderBy("priority").limit(max_boxes + 1).collect()
+    if len(rows) > max_boxes:
+        raise ValueError(f"more than {max_boxes} valid boxes to inline")
+    lon, lat = F.col("lon"), F.col("lat")
+    expr = F
+    for r in rows:
+        inside = lon.between(F.lit(r["west"]), F.lit(r["east"])) & lat.between(F.lit(r["south"]), F.lit(r["north"]))
+        expr = expr.when(inside, F.lit(r["priority"]))
+    return F.lit(None).cast("int") if not rows else expr
+
+
 def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
     """Column test "the row's point lies in a valid box", with the boxes inlined.
 

@@ -123,12 +123,16 @@ def box_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.box_overlaps(_boxes(spark, tables_dir))
 
 
+def _first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return col.first_seen(_parsed(spark, tables_dir), _boxes(spark, tables_dir))
+
+
 def first_seen_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return col.first_seen_users(_sightings(spark, tables_dir))
+    return _first_seen(spark, tables_dir)
 
 
 def cap_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    capped = col.cap_per_region(col.first_seen_users(_sightings(spark, tables_dir)), QUOTA)
+    capped = col.cap_per_region(_first_seen(spark, tables_dir), QUOTA)
     return capped.select("region", "screen_name", "first_seq", "rank")
 
 
@@ -170,8 +174,8 @@ def collect_roster_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame
     work = job_dir(spark, tables_dir, "collect_roster_first_seen")
     parsed = _parsed(spark, tables_dir)
     sinks.write_table(msg.quarantine_bad_messages(parsed), f"{work}/quarantine")
-    sights = col.sightings(parsed, _boxes(spark, tables_dir))
-    roster = sinks.write_table(col.roster_first_seen(sights, QUOTA), f"{work}/result")
+    firsts = col.first_seen(parsed, _boxes(spark, tables_dir))
+    roster = sinks.write_table(col.roster_first_seen(firsts, QUOTA), f"{work}/result")
     sinks.append_roster(roster, f"{work}/roster")
     return roster
 
@@ -179,7 +183,7 @@ def collect_roster_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame
 def policy_roster_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, tables_dir, "policy_roster_diff")
     priority = _priority_roster(spark, tables_dir, work)
-    first = col.roster_first_seen(_sightings(spark, tables_dir), QUOTA)
+    first = col.roster_first_seen(_first_seen(spark, tables_dir), QUOTA)
     return col.policy_roster_diff(priority, first)
 
 

@@ -63,7 +63,7 @@ def test_priority_policy_admits_a_user_who_missed_an_earlier_quota(spark):
     per_box = col.first_sighting_per_box(sights)
     prio = sorted((r["region"], r["screen_name"], r["idx"]) for r in col.roster_priority(per_box, [0, 1, 2], quota=2).collect())
     assert prio == [("A", "u1", 1), ("A", "u2", 2), ("B", "p", 6), ("B", "u3", 4)]
-    first = sorted((r["region"], r["screen_name"]) for r in col.roster_first_seen(sights, quota=2).collect())
+    first = sorted((r["region"], r["screen_name"]) for r in col.roster_first_seen(col.first_seen_users(sights), quota=2).collect())
     assert first == [("A", "u1"), ("A", "u2"), ("B", "Ann"), ("B", "p")]
 
 
@@ -122,3 +122,13 @@ def test_policy_diff_is_the_symmetric_difference(spark):
     b = {(r["region"], r["screen_name"]) for r in jobs.collect_roster_first_seen(spark, folder).collect()}
     diff = {(r["region"], r["screen_name"], r["side"]) for r in jobs.policy_roster_diff(spark, folder).collect()}
     assert diff == {(x, y, "priority_only") for x, y in a - b} | {(x, y, "first_seen_only") for x, y in b - a}
+
+
+def test_both_first_sighting_paths_agree(spark):
+    for name in ("sf0.01", "odd"):
+        folder = data_dir(name)
+        parsed = msg.parse_feed_messages(spark.read.parquet(f"{folder}/feed_messages.parquet"))
+        b = spark.read.parquet(f"{folder}/geo_boxes.parquet")
+        one = col.first_seen_from_messages(parsed, b).collect()
+        many = col.first_seen_users(col.sightings(parsed, b)).collect()
+        assert sorted(map(tuple, one)) == sorted(map(tuple, many))
