@@ -29,10 +29,21 @@ PARSED_COLUMNS = [
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per ``seq``: a row the recorder wrote twice is a whole-row copy.
 
-    Dropping whole-row copies is a hash aggregate with map-side combining;
-    keeping the first row per ``seq`` instead would need a sort of the feed.
+    Keyed on ``seq`` alone, the aggregate sorts on an 8-byte key instead of
+    hashing whole message texts, and combines copies on the map side.
     """
-    return feed.select("seq", "received_at", "value").distinct()
+    return feed.select("seq", "received_at", "value").dropDuplicates(["seq"])
+
+
+def parsed_json(df: DataFrame, column: str, schema, alias: str, options: dict | None = None) -> DataFrame:
+    """Adds ``alias``: ``column`` parsed once with ``schema``.
+
+    The parse sits in a generator node, so filters on the parsed fields stay
+    above it; otherwise the optimizer copies the parse into every pushed-down
+    predicate and each message is parsed several times.
+    """
+    parsed = F.from_json(column, schema, options or {})
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -41,9 +52,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     The message is parsed once with an explicit schema; the parser's
     corrupt-record column marks text that is not a JSON object.
     """
-    parsed = feed.withColumn(
-        "_m",
-        F.from_json("value", FEED_MESSAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}),
+    parsed = parsed_json(
+        feed, "value", FEED_MESSAGE, "_m", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     )
     m = F.col("_m")
     user = m["user"]

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from ..config import FACET_POSITIONS
 from ..schemas import SCORE_REPLY
+from .messages import parsed_json
 
 
-def reply_traits(body: Column) -> Column:
-    """The trait-node list of a reply body, null when the path is absent."""
-    tree = F.from_json(body, SCORE_REPLY)["tree"]
+def traits_of(reply: Column) -> Column:
+    """The trait-node list of a parsed reply, null when the path is absent."""
+    tree = reply["tree"]
     return F.get(F.get(tree["children"], 0)["children"], 0)["children"]
 
 
@@ -53,8 +54,8 @@ def replies_used(responses: DataFrame) -> DataFrame:
 
 def score_status(used: DataFrame) -> DataFrame:
     """Adds ``status`` and ``traits`` to :func:`replies_used` rows."""
-    traits = F.when(F.col("http_status") == 200, reply_traits(F.col("body")))
-    with_traits = used.withColumn("traits", traits)
+    traits = F.when(F.col("http_status") == 200, traits_of(F.col("_reply")))
+    with_traits = parsed_json(used, "body", SCORE_REPLY, "_reply").withColumn("traits", traits).drop("_reply")
     status = (
         F.when((F.col("http_status") == 200) & F.col("traits").isNotNull(), F.lit("ok"))
         .when(F.col("http_status") == 404, F.lit("not_found"))

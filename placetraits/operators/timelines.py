@@ -15,6 +15,7 @@ from ..config import PAGE_SIZE, PAGES, SOURCE_ID
 from ..functions.columns import is_json_array_text, post_time
 from ..functions.ranking import top_n
 from ..schemas import TIMELINE_BODY
+from .messages import parsed_json
 
 
 def parse_timeline_pages(pages: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def parse_timeline_pages(pages: DataFrame) -> DataFrame:
     the next request would send: the id of the page's last post minus 1.
     """
     ok = pages.filter((F.col("http_status") == 200) & is_json_array_text(F.col("body")))
-    arr = ok.withColumn("_posts", F.from_json("body", TIMELINE_BODY))
+    arr = parsed_json(ok, "body", TIMELINE_BODY, "_posts")
     last_id = F.try_element_at(F.col("_posts"), F.lit(-1))["id"]
     exploded = arr.select(
         "screen_name",
