@@ -49,6 +49,9 @@ def number_rows(
     )
 
 
+GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
 def top_n(
     df: DataFrame,
     by: Sequence[str],
@@ -56,16 +59,29 @@ def top_n(
     n: int | None,
     rank_name: str = "rank",
     dense: bool = False,
+    salts: int = 64,
 ) -> DataFrame:
     """Keeps the first ``n`` rows of each group in ``order`` and adds their rank.
 
     With ``n`` up to Spark's window group-limit threshold (1,000 by default)
     the optimizer cuts each group to ``n`` rows on the map side before the
-    shuffle, so a hot group costs no more than a cold one.  ``dense`` ranks ties
-    equally, which keeps distinct values when rows repeat.
+    shuffle, so a hot group costs no more than a cold one.  Above it, the
+    group is first cut to ``n`` rows within each of ``salts`` hash slices of
+    its rows, so no task ranks more than ``n * salts`` rows of one group; a
+    row within the first ``n`` of its group is within the first ``n`` of its
+    slice, so the result is the same.  ``dense`` ranks ties equally, which
+    keeps distinct values when rows repeat.
     """
-    w = Window.partitionBy(*by).orderBy(*order)
     rank = F.dense_rank() if dense else F.row_number()
+    threshold = int(df.sparkSession.conf.get(GROUP_LIMIT_CONF, "1000"))
+    if n is not None and n > threshold and salts > 1:
+        salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(salts))
+        sliced = df.withColumn("__top_salt", salt)
+        part = sliced.withColumn(
+            "__top_rank", rank.over(Window.partitionBy(*by, "__top_salt").orderBy(*order))
+        ).filter(F.col("__top_rank") <= F.lit(n))
+        df = part.drop("__top_salt", "__top_rank")
+    w = Window.partitionBy(*by).orderBy(*order)
     out = df.withColumn(rank_name, rank.over(w))
     if n is not None:
         out = out.filter(F.col(rank_name) <= F.lit(n))

@@ -93,3 +93,16 @@ def test_parse_plan_reads_the_feed_once_per_row(spark):
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert parsed.filter(F.col("outcome") == "usable").count() == 1
+
+
+def test_top_n_above_the_group_limit_matches_a_full_rank(spark):
+    from placetraits.functions.ranking import top_n
+
+    rows = [("hot", i) for i in range(5000)] + [("cold", i) for i in range(30)] + [("hot", 7), ("hot", 7)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = top_n(df, ["g"], [F.col("v").desc()], 1500, dense=True).collect()
+    hot = sorted(((r["v"], r["rank"]) for r in got if r["g"] == "hot"), reverse=True)
+    assert len({v for v, _ in hot}) == 1500 and hot[0] == (4999, 1) and min(v for v, _ in hot) == 3500
+    assert sum(1 for r in got if r["g"] == "cold") == 30
+    plain = top_n(df, ["g"], [F.col("v").desc()], 1500, dense=True, salts=1).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, plain))
