@@ -73,6 +73,30 @@ capped AS (
 )
 """
 
+# Boxes fill in ascending priority; each admits the first 1,000 names by their
+# first sighting in the box, skipping names admitted by an earlier box.
+_PRIORITY = _TAGGED + r""",
+per_box AS (
+  SELECT priority, region, screen_name, min(seq) AS first_seq, arg_min(idx, seq) AS idx FROM sights GROUP BY ALL
+),
+ranked_boxes AS (SELECT priority, row_number() OVER (ORDER BY priority) AS k FROM vboxes),
+fold AS (
+  SELECT 0 AS k, []::STRUCT(idx BIGINT, region VARCHAR, screen_name VARCHAR)[] AS admitted
+  UNION ALL
+  SELECT f.k + 1, list_concat(f.admitted, coalesce((
+      SELECT list({'idx': idx, 'region': region, 'screen_name': screen_name} ORDER BY first_seq)
+      FROM (SELECT p.* FROM per_box p JOIN ranked_boxes b ON p.priority = b.priority
+            WHERE b.k = f.k + 1
+              AND NOT list_contains(list_transform(f.admitted, lambda a: a.screen_name), p.screen_name)
+            ORDER BY p.first_seq LIMIT 1000)), []))
+  FROM fold f WHERE f.k < (SELECT count(*) FROM ranked_boxes)
+),
+proster AS (
+  SELECT a.idx AS idx, a.region AS region, a.screen_name AS screen_name
+  FROM (SELECT unnest(admitted) AS a FROM fold WHERE k = (SELECT count(*) FROM ranked_boxes))
+)
+"""
+
 _ROSTER = r"""
 scan AS (
   SELECT line, string_split(line, ',') AS raw FROM roster_lines
@@ -184,8 +208,8 @@ lex AS (SELECT lower(word) AS token, facet, weight FROM lexicon)
 """
 
 
-def _q(*parts: str, body: str) -> str:
-    return "WITH " + ",".join(parts) + "\n" + body
+def _q(*parts: str, body: str, recursive: bool = False) -> str:
+    return ("WITH RECURSIVE " if recursive else "WITH ") + ",".join(parts) + "\n" + body
 
 
 # ---------------------------------------------------------------- feed
@@ -213,6 +237,15 @@ FIRST_SEEN_USERS_SQL = _q(_TAGGED, body="SELECT screen_name, first_seq, idx, pri
 
 CAP_PER_REGION_SQL = _q(_TAGGED, body="SELECT region, screen_name, first_seq, rank FROM capped")
 
+COLLECT_ROSTER_SQL = _q(_PRIORITY, body="SELECT idx, region, screen_name FROM proster", recursive=True)
+
+WRITE_ROSTER_LINES_SQL = _q(_PRIORITY, body="SELECT idx::VARCHAR || ',' || region || ',' || screen_name AS line FROM proster", recursive=True)
+
+POLICY_ROSTER_DIFF_SQL = _q(_PRIORITY, body="""
+SELECT region, screen_name, 'priority_only' AS side FROM (SELECT region, screen_name FROM proster EXCEPT SELECT region, screen_name FROM capped)
+UNION ALL
+SELECT region, screen_name, 'first_seen_only' AS side FROM (SELECT region, screen_name FROM capped EXCEPT SELECT region, screen_name FROM proster)""", recursive=True)
+
 COLLECT_ROSTER_FIRST_SEEN_SQL = _q(_TAGGED, body="SELECT idx, region, screen_name FROM capped")
 
 USERS_IN_SEVERAL_REGIONS_SQL = _q(_TAGGED, body="""
@@ -395,6 +428,12 @@ SELECT screen_name, sum(n) AS n_tokens, coalesce(sum(n) FILTER (WHERE token IN (
   coalesce(sum(n) FILTER (WHERE token IN (SELECT token FROM lex)), 0) / sum(n) AS share
 FROM tcounts GROUP BY screen_name""")
 
+MERGE_ROSTER_RUNS_SQL = _q(_PRIORITY, _ROSTER, body="""
+SELECT idx, region, screen_name, 'stored' AS source FROM clean
+UNION ALL
+SELECT n.idx, lower(n.region), n.screen_name, 'new' FROM proster n
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.region = lower(n.region) AND c.screen_name = n.screen_name)""", recursive=True)
+
 # ---------------------------------------------------------------- profiles
 
 _VALUES = "vals AS (SELECT b.region, b.screen_name, f.trait, f.facet, f.percentage FROM batched b JOIN facets f USING (screen_name))"
@@ -403,6 +442,17 @@ REGION_PROFILES_SQL = _q(_ROSTER, _SCORES, _VALUES, body="""
 SELECT region, facet, count(*) AS n_users, sum(percentage) AS total, sum(percentage) / count(*) AS mean
 FROM vals GROUP BY ALL""")
 
+_FEED_BATCHED = r"""
+fb AS (
+  SELECT lower(region) AS region, screen_name, idx,
+    row_number() OVER (PARTITION BY lower(region) ORDER BY idx) - 1 AS position FROM proster
+)
+"""
+
+FEED_TO_REGION_PROFILES_SQL = _q(_PRIORITY, _SCORES, _FEED_BATCHED, body="""
+SELECT b.region, f.facet, count(*) AS n_users, sum(f.percentage) AS total, sum(f.percentage) / count(*) AS mean
+FROM fb b JOIN facets f USING (screen_name) WHERE b.position < 900 GROUP BY ALL""", recursive=True)
+
 REGION_PROFILES_LITERAL_SQL = _q(_ROSTER, _SCORES, _VALUES, body="""
 SELECT region, facet, count(*) AS n_users, sum(percentage) AS total, sum(percentage) / 1000 AS mean
 FROM vals GROUP BY ALL""")
