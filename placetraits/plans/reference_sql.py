@@ -209,6 +209,7 @@ lex AS (SELECT lower(word) AS token, facet, weight FROM lexicon)
 
 
 def _q(*parts: str, body: str, recursive: bool = False) -> str:
+    """One statement: the shared steps, then ``body`` (which may open with more steps)."""
     return ("WITH RECURSIVE " if recursive else "WITH ") + ",".join(parts) + "\n" + body
 
 
@@ -355,16 +356,21 @@ RECENT_POSTS_SQL = _q(_TIMELINES, body="SELECT screen_name, post_id, rank, creat
 TIMELINE_PAGE_SQL = _q(_TIMELINES, body="""
 SELECT screen_name, ((rank - 1) // 200)::INTEGER AS page, ((rank - 1) % 200 + 1)::INTEGER AS rank, post_id FROM recent""")
 
-TIMELINE_LOOKUP_STATUS_SQL = _q(_TIMELINES, body="""
-SELECT u.screen_name,
-  CASE WHEN coalesce(p.n_posts, 0) > 0 THEN 'ok' WHEN u.any200 THEN 'empty'
-       WHEN u.p0 = 404 THEN 'not_found' WHEN u.p0 = 429 THEN 'rate_limited' ELSE 'error' END AS status,
-  coalesce(p.n_posts, 0) AS n_posts, p.newest_id, p.oldest_id
-FROM (SELECT screen_name, bool_or(http_status = 200) AS any200,
-        arg_max(http_status, fetched_at) FILTER (WHERE page = 0) AS p0
-      FROM timeline_pages GROUP BY screen_name) u
-LEFT JOIN (SELECT screen_name, count(DISTINCT post_id) AS n_posts, max(post_id) AS newest_id, min(post_id) AS oldest_id
-           FROM tposts GROUP BY screen_name) p USING (screen_name)""")
+_TSTATUS = r"""
+tstatus AS (
+  SELECT u.screen_name,
+    CASE WHEN coalesce(p.n_posts, 0) > 0 THEN 'ok' WHEN u.any200 THEN 'empty'
+         WHEN u.p0 = 404 THEN 'not_found' WHEN u.p0 = 429 THEN 'rate_limited' ELSE 'error' END AS status,
+    coalesce(p.n_posts, 0) AS n_posts, p.newest_id, p.oldest_id
+  FROM (SELECT screen_name, bool_or(http_status = 200) AS any200,
+          arg_max(http_status, fetched_at) FILTER (WHERE page = 0) AS p0
+        FROM timeline_pages GROUP BY screen_name) u
+  LEFT JOIN (SELECT screen_name, count(DISTINCT post_id) AS n_posts, max(post_id) AS newest_id, min(post_id) AS oldest_id
+             FROM tposts GROUP BY screen_name) p USING (screen_name)
+)
+"""
+
+TIMELINE_LOOKUP_STATUS_SQL = _q(_TIMELINES, _TSTATUS, body="SELECT * FROM tstatus")
 
 TIMELINE_COVERAGE_SQL = _q(_TIMELINES, body="""
 SELECT u.screen_name, u.n_requests, u.n_ok, u.n_requests - u.n_ok AS n_failed,
@@ -486,6 +492,119 @@ SELECT region, rank, token, n, n_users FROM (
 WHERE rank <= 20""")
 
 
+_USERS = r"""
+uprof AS (
+  SELECT c.idx, c.region, c.screen_name,
+    CASE WHEN t.screen_name IS NULL THEN 'not_fetched' WHEN t.status <> 'ok' THEN t.status
+         WHEN s.screen_name IS NULL THEN 'not_scored' ELSE s.status END AS status,
+    coalesce(n.n, 0)::INTEGER AS n_posts, m.facets
+  FROM clean c
+  LEFT JOIN tstatus t USING (screen_name)
+  LEFT JOIN status s USING (screen_name)
+  LEFT JOIN (SELECT screen_name, count(*) AS n FROM recent GROUP BY ALL) n USING (screen_name)
+  LEFT JOIN (SELECT screen_name, map_from_entries(list(struct_pack(k := facet, v := percentage))) AS facets
+             FROM facets GROUP BY ALL) m USING (screen_name)
+)
+"""
+
+USER_PROFILES_SQL = _q(_ROSTER, _TIMELINES, _TSTATUS, _SCORES, _USERS, body="""
+SELECT idx, region, screen_name, status, n_posts,
+  CASE WHEN status = 'ok' THEN coalesce(facets, MAP {}::MAP(VARCHAR, DOUBLE)) END AS facets
+FROM uprof""")
+
+SCORE_NEXT_BATCH_SQL = _q(_ROSTER, _TIMELINES, _TSTATUS, _SCORES, _USERS, _ATTEMPTS, body="""
+SELECT idx, region, screen_name, batch_no, outcome FROM (
+  SELECT c.idx, c.region, c.screen_name,
+    (coalesce((SELECT max(batch_no) FROM att a WHERE a.region = c.region) + 1, 0))::INTEGER AS batch_no,
+    u.status AS outcome,
+    row_number() OVER (PARTITION BY c.region ORDER BY st.idx IS NOT NULL, c.idx) AS k
+  FROM clean c
+  LEFT JOIN (SELECT idx, region, bool_or(outcome IN ('ok', 'not_found', 'error', 'empty')) AS done
+             FROM att GROUP BY ALL) st ON st.idx = c.idx AND st.region = c.region
+  LEFT JOIN uprof u ON u.region = c.region AND u.screen_name = c.screen_name
+  WHERE NOT coalesce(st.done, false))
+WHERE k <= 150""")
+
+_PROFILES = r"""
+prof AS (
+  SELECT region, facet, count(*) AS n_users, sum(percentage) AS total, sum(percentage) / count(*) AS mean
+  FROM vals GROUP BY ALL
+)
+"""
+
+COMPARE_REGIONS_SQL = _q(_ROSTER, _SCORES, _VALUES, _PROFILES, body="""
+SELECT a.region AS region_a, b.region AS region_b, count(*) AS n_facets,
+  sqrt(sum((a.mean - b.mean) * (a.mean - b.mean))) AS distance,
+  map_from_entries(list(struct_pack(k := a.facet, v := a.mean - b.mean))) AS diffs
+FROM prof a JOIN prof b ON a.facet = b.facet AND a.region < b.region GROUP BY ALL""")
+
+REGION_PROFILE_RECORDS_SQL = _q(_ROSTER, _SCORES, _VALUES, _PROFILES, body="""
+SELECT region, map_from_entries(list(struct_pack(k := facet, v := mean))) AS facets, max(n_users) AS n_users
+FROM prof GROUP BY region""")
+
+USER_REGION_AFFINITY_SQL = _q(_ROSTER, _SCORES, _VALUES, body="""
+, uvec AS (
+  SELECT region, screen_name,
+    max(percentage) FILTER (WHERE trait = 'Openness') AS o, max(percentage) FILTER (WHERE trait = 'Conscientiousness') AS c,
+    max(percentage) FILTER (WHERE trait = 'Extraversion') AS e, max(percentage) FILTER (WHERE trait = 'Agreeableness') AS a,
+    max(percentage) FILTER (WHERE trait = 'Neuroticism') AS n
+  FROM vals GROUP BY ALL
+),
+rvec AS (
+  SELECT region, avg(percentage) FILTER (WHERE trait = 'Openness') AS o, avg(percentage) FILTER (WHERE trait = 'Conscientiousness') AS c,
+    avg(percentage) FILTER (WHERE trait = 'Extraversion') AS e, avg(percentage) FILTER (WHERE trait = 'Agreeableness') AS a,
+    avg(percentage) FILTER (WHERE trait = 'Neuroticism') AS n
+  FROM vals GROUP BY region
+),
+dists AS (
+  SELECT u.region, u.screen_name, r.region AS cand,
+    sqrt((u.o - r.o) * (u.o - r.o) + (u.c - r.c) * (u.c - r.c) + (u.e - r.e) * (u.e - r.e)
+         + (u.a - r.a) * (u.a - r.a) + (u.n - r.n) * (u.n - r.n)) AS d
+  FROM uvec u, rvec r
+  WHERE u.o IS NOT NULL AND u.c IS NOT NULL AND u.e IS NOT NULL AND u.a IS NOT NULL AND u.n IS NOT NULL
+    AND r.o IS NOT NULL AND r.c IS NOT NULL AND r.e IS NOT NULL AND r.a IS NOT NULL AND r.n IS NOT NULL
+)
+SELECT region, screen_name, arg_min(cand, (d, cand)) AS nearest, min(d) AS distance, arg_min(cand, (d, cand)) = region AS same
+FROM dists GROUP BY region, screen_name""")
+
+SCORE_RESPONSE_ANOMALIES_SQL = _q(_SCORES, body="""
+, first5 AS (
+  SELECT screen_name, trait_pos, t->>'id' AS id,
+    CASE t->>'id' WHEN 'Openness' THEN 3 WHEN 'Conscientiousness' THEN 2 WHEN 'Extraversion' THEN 5
+                  WHEN 'Agreeableness' THEN 1 WHEN 'Neuroticism' THEN 4 END AS want,
+    coalesce(json_array_length(t->'children'), 0) AS nkids, t
+  FROM tnodes WHERE trait_pos < 5
+),
+shape AS (
+  SELECT s.screen_name, json_array_length(s.tj)::INTEGER AS n_traits,
+    coalesce((SELECT list(id ORDER BY trait_pos) FROM first5 f WHERE f.screen_name = s.screen_name AND f.want IS NULL), []) AS unknown_traits,
+    coalesce((SELECT list(id ORDER BY trait_pos) FROM first5 f WHERE f.screen_name = s.screen_name AND f.want IS NOT NULL AND f.nkids <= f.want), []) AS short_traits,
+    (SELECT count(*) FROM first5 f WHERE f.screen_name = s.screen_name AND f.want IS NOT NULL AND f.nkids > f.want
+       AND (f.t->'children'->f.want)->>'percentage' IS NULL)::INTEGER AS null_facets
+  FROM status s WHERE s.status = 'ok'
+)
+SELECT * FROM shape WHERE n_traits <> 5 OR len(unknown_traits) > 0 OR len(short_traits) > 0 OR null_facets > 0""")
+
+REGION_PROFILES_LEXICON_SQL = _q(_ROSTER, _TIMELINES, _LEXICON, body="""
+, scores AS (
+  SELECT u.screen_name, f.facet,
+    coalesce((SELECT sum(t.n * l.weight) FROM tcounts t JOIN lex l USING (token)
+              WHERE t.screen_name = u.screen_name AND l.facet = f.facet), 0) / u.n_tokens AS score
+  FROM (SELECT screen_name, sum(n) AS n_tokens FROM tcounts GROUP BY ALL) u, (SELECT DISTINCT facet FROM lex) f
+)
+SELECT b.region, s.facet, count(*) AS n_users, sum(s.score) AS total, sum(s.score) / count(*) AS mean
+FROM batched b JOIN scores s USING (screen_name) GROUP BY ALL""")
+
+# A stream's final output equals its batch job's result.
+STREAM_TAG_REGIONS_SQL = _q(_TAGGED, body="SELECT seq, priority, region, screen_name, lon, lat FROM tagged WHERE protected = false")
+STREAM_QUARANTINE_SQL = QUARANTINE_BAD_MESSAGES_SQL
+STREAM_FIRST_SEEN_SQL = FIRST_SEEN_USERS_SQL
+STREAM_CAP_PER_REGION_SQL = CAP_PER_REGION_SQL
+STREAM_REGION_HOURLY_VOLUME_SQL = REGION_HOURLY_VOLUME_SQL
+STREAM_FEED_QUALITY_SQL = FEED_QUALITY_DAILY_SQL
+COLLECT_ROSTER_STREAM_SQL = COLLECT_ROSTER_SQL
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> SQL, for every constant above."""
     out = {}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from placetraits.plans import jobs, reference_sql
+from placetraits.plans import jobs, reference_sql, streams
 
 from .compare import diff, duck_rows
 from .conftest import data_dir
@@ -15,7 +15,8 @@ CASES = sorted(reference_sql.all_queries().items())
 def test_job_matches_reference_sql(spark, name, sql, tables):
     folder = data_dir(tables)
     cols, expected = duck_rows(folder, sql)
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    df = job(spark, folder)
     got = df.select(*cols).collect()
     extra, missing = diff(got, expected)
     assert not extra and not missing, f"{name}: extra {list(extra)[:3]} missing {list(missing)[:3]}"
