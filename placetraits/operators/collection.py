@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from ..config import MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
-from .messages import number_arrivals
+from .messages import DEFAULT_BUCKET_WIDTH, number_arrivals
 from .regions import MAX_LITERAL_BOXES, first_box_expr, tag_points, usable_boxes
 
 
-def sightings(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+def sightings(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Public usable messages inside a valid box, with their arrival number.
 
     One row per (message, box): seq, idx, priority, region, screen_name, post_id,
     created_at, lon, lat.
     """
-    numbered = number_arrivals(parsed)
+    numbered = number_arrivals(parsed, bucket_width)
     public = numbered.filter(F.col("protected") == F.lit(False)).select(
         "seq", "idx", "screen_name", "post_id", "created_at", "lon", "lat"
     )
@@ -54,7 +54,7 @@ def first_seen_users(sights: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """:func:`first_seen_users` computed from messages with one row each.
 
     Each public message is labelled with its lowest-priority box by an inlined
@@ -62,7 +62,7 @@ def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
     aggregate of fixed-width columns (``min_by``).  The box name is looked up
     afterwards from the small box table.
     """
-    numbered = number_arrivals(parsed).filter(F.col("protected") == F.lit(False))
+    numbered = number_arrivals(parsed, bucket_width).filter(F.col("protected") == F.lit(False))
     labelled = numbered.select("screen_name", "seq", "idx", first_box_expr(boxes).alias("priority")).filter(
         F.col("priority").isNotNull()
     )
@@ -89,11 +89,11 @@ def roster_first_seen(first_seen: DataFrame, quota: int | None = QUOTA) -> DataF
     return capped.select("idx", "region", "screen_name")
 
 
-def first_seen(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
+def first_seen(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """First sightings, by the single-row path when the boxes can be inlined."""
     if usable_boxes(boxes).limit(MAX_LITERAL_BOXES + 1).count() <= MAX_LITERAL_BOXES:
-        return first_seen_from_messages(parsed, boxes)
-    return first_seen_users(sightings(parsed, boxes))
+        return first_seen_from_messages(parsed, boxes, bucket_width)
+    return first_seen_users(sightings(parsed, boxes, bucket_width))
 
 
 def first_sighting_per_box(sights: DataFrame) -> DataFrame:

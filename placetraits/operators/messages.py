@@ -116,7 +116,24 @@ def public_posts(parsed: DataFrame) -> DataFrame:
     return usable_messages(parsed).filter(F.col("protected") == F.lit(False))
 
 
-def number_arrivals(parsed: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+DEFAULT_BUCKET_WIDTH = 1 << 20
+
+
+def seq_bucket_width(feed: DataFrame, rows_per_bucket: int = 4_000_000) -> int:
+    """A ``seq`` range per numbering bucket that holds about ``rows_per_bucket`` rows.
+
+    Reads only the ``seq`` column of the raw feed (min, max, count), so the
+    number of buckets, and with it the broadcast table of bucket offsets,
+    grows with the row count rather than with the spread of ``seq`` values.
+    """
+    stats = feed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n")).first()
+    if not stats["n"]:
+        return DEFAULT_BUCKET_WIDTH
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, -(-span * rows_per_bucket // int(stats["n"])))
+
+
+def number_arrivals(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Usable messages with ``idx``: 1, 2, ... in ascending ``seq`` over the feed.
 
     Protected messages and redeliveries take a number, so a roster built from

@@ -41,8 +41,12 @@ def _boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "geo_boxes")
 
 
+def _width(spark: SparkSession, tables_dir: str) -> int:
+    return msg.seq_bucket_width(read_feed(spark, tables_dir))
+
+
 def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return col.sightings(_parsed(spark, tables_dir), _boxes(spark, tables_dir))
+    return col.sightings(_parsed(spark, tables_dir), _boxes(spark, tables_dir), _width(spark, tables_dir))
 
 
 def _scanned_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def public_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return msg.number_arrivals(_parsed(spark, tables_dir)).select("seq", "idx", "screen_name")
+    return msg.number_arrivals(_parsed(spark, tables_dir), _width(spark, tables_dir)).select("seq", "idx", "screen_name")
 
 
 def valid_geo_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def box_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return col.first_seen(_parsed(spark, tables_dir), _boxes(spark, tables_dir))
+    return col.first_seen(_parsed(spark, tables_dir), _boxes(spark, tables_dir), _width(spark, tables_dir))
 
 
 def first_seen_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +178,7 @@ def collect_roster_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame
     work = job_dir(spark, tables_dir, "collect_roster_first_seen")
     parsed = _parsed(spark, tables_dir)
     sinks.write_table(msg.quarantine_bad_messages(parsed), f"{work}/quarantine")
-    firsts = col.first_seen(parsed, _boxes(spark, tables_dir))
+    firsts = col.first_seen(parsed, _boxes(spark, tables_dir), _width(spark, tables_dir))
     roster = sinks.write_table(col.roster_first_seen(firsts, QUOTA), f"{work}/result")
     sinks.append_roster(roster, f"{work}/roster")
     return roster
