@@ -546,3 +546,25 @@ def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.join(bundles.select("screen_name", "n_items"), "screen_name").join(
         replies.select("screen_name", "body"), "screen_name"
     ).select("screen_name", "status", "http_status", "n_items", "body")
+
+
+# ---------------------------------------------------------------- reports
+
+STATUSES = ["ok", "not_found", "rate_limited", "error", "empty", "not_fetched", "not_scored"]
+
+
+def region_scoring_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how the batched roster users fared on the way to a profile.
+
+    Counts each final status (ok, not_found, rate_limited, error, empty,
+    not_fetched, not_scored) of the users the batches cover, and the share
+    that reached a profile, to show where a region's sample is lost.
+    """
+    batched = _batched(spark, tables_dir).select("idx", "region", "screen_name")
+    posts = _posts(spark, tables_dir)
+    statuses = us.user_profiles(
+        batched, _pages(spark, tables_dir), posts, tl.recent_posts(posts, PAGE_SIZE, PAGES), _responses(spark, tables_dir)
+    )
+    counts = [F.sum((F.col("status") == s).cast("long")).alias(f"n_{s}") for s in STATUSES]
+    agg = statuses.groupBy("region").agg(F.count(F.lit(1)).alias("n_users"), *counts)
+    return agg.withColumn("ok_share", F.col("n_ok") / F.col("n_users"))

@@ -595,6 +595,18 @@ REGION_PROFILES_LEXICON_SQL = _q(_ROSTER, _TIMELINES, _LEXICON, body="""
 SELECT b.region, s.facet, count(*) AS n_users, sum(s.score) AS total, sum(s.score) / count(*) AS mean
 FROM batched b JOIN scores s USING (screen_name) GROUP BY ALL""")
 
+REGION_SCORING_YIELD_SQL = _q(_ROSTER, _TIMELINES, _TSTATUS, _SCORES, body="""
+SELECT b.region, count(*) AS n_users,
+  count(*) FILTER (WHERE st = 'ok') AS n_ok, count(*) FILTER (WHERE st = 'not_found') AS n_not_found,
+  count(*) FILTER (WHERE st = 'rate_limited') AS n_rate_limited, count(*) FILTER (WHERE st = 'error') AS n_error,
+  count(*) FILTER (WHERE st = 'empty') AS n_empty, count(*) FILTER (WHERE st = 'not_fetched') AS n_not_fetched,
+  count(*) FILTER (WHERE st = 'not_scored') AS n_not_scored,
+  count(*) FILTER (WHERE st = 'ok') / count(*) AS ok_share
+FROM (SELECT b.region, CASE WHEN t.screen_name IS NULL THEN 'not_fetched' WHEN t.status <> 'ok' THEN t.status
+                            WHEN s.screen_name IS NULL THEN 'not_scored' ELSE s.status END AS st
+      FROM batched b LEFT JOIN tstatus t USING (screen_name) LEFT JOIN status s USING (screen_name)) b
+GROUP BY b.region""")
+
 # A stream's final output equals its batch job's result.
 STREAM_TAG_REGIONS_SQL = _q(_TAGGED, body="SELECT seq, priority, region, screen_name, lon, lat FROM tagged WHERE protected = false")
 STREAM_QUARANTINE_SQL = QUARANTINE_BAD_MESSAGES_SQL
