@@ -144,8 +144,13 @@ def roster_posts(roster: DataFrame, recent: DataFrame) -> DataFrame:
     )
 
 
-def content_item_rows(recent: DataFrame, source_id: str = SOURCE_ID) -> DataFrame:
-    """Recent posts shaped as the eight-field content item, with the numeric id kept."""
+def content_item_rows(recent: DataFrame, source_id: str = SOURCE_ID, legacy_reply: bool = False) -> DataFrame:
+    """Recent posts shaped as the eight-field content item, with the numeric id kept.
+
+    ``reply`` is true for replies.  ``legacy_reply=True`` gives the inverted
+    flag the original client sent (true for posts that are *not* replies).
+    """
+    is_reply = F.col("reply_to").isNotNull()
     return recent.select(
         "screen_name",
         "post_id",
@@ -155,7 +160,7 @@ def content_item_rows(recent: DataFrame, source_id: str = SOURCE_ID) -> DataFram
         F.lit("text/plain").alias("contenttype"),
         F.col("lang").alias("language"),
         F.col("text").alias("content"),
-        F.col("reply_to").isNotNull().alias("reply"),
+        (~is_reply if legacy_reply else is_reply).alias("reply"),
         F.lit(False).alias("forward"),
     )
 
@@ -163,8 +168,23 @@ def content_item_rows(recent: DataFrame, source_id: str = SOURCE_ID) -> DataFram
 ITEM_FIELDS = ["userid", "id", "sourceid", "contenttype", "language", "content", "reply", "forward"]
 
 
-def content_items(recent: DataFrame, source_id: str = SOURCE_ID) -> DataFrame:
-    return content_item_rows(recent, source_id).select("screen_name", *ITEM_FIELDS)
+def content_items(recent: DataFrame, source_id: str = SOURCE_ID, legacy_reply: bool = False) -> DataFrame:
+    return content_item_rows(recent, source_id, legacy_reply).select("screen_name", *ITEM_FIELDS)
+
+
+def cursor_page(posts: DataFrame, cursors: DataFrame | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One keyset page per user: the ``page_size`` highest distinct ids at most ``max_id``.
+
+    ``cursors`` has (screen_name, max_id); a null cursor, or no cursor table,
+    asks for the newest page.  Users without a cursor row are not paged when a
+    cursor table is given.
+    """
+    p = posts.select(*POST_COLUMNS)
+    if cursors is not None:
+        c = cursors.select("screen_name", "max_id")
+        p = p.join(c, "screen_name").filter(F.col("max_id").isNull() | (F.col("post_id") <= F.col("max_id"))).drop("max_id")
+    ranked = top_n(p, ["screen_name"], [F.col("post_id").desc()], page_size, dense=True).distinct()
+    return ranked.select("screen_name", F.col("rank").cast("int").alias("rank"), "post_id")
 
 
 def bundle_content(items: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from its checkpoints: with no new input it changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import QUOTA, job_dir
 from ..sources.tables import read_table
