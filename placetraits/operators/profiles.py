@@ -165,3 +165,26 @@ def user_region_affinity(vectors: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
+
+
+def trait_correlations(vectors: DataFrame) -> DataFrame:
+    """Per region, the Pearson correlation of each pair of trait values over its users.
+
+    The correlation is null where it is undefined: fewer than two users, or a
+    trait that does not vary.
+
+    One aggregate per region computes all ten pairs at once; the pairs are
+    then unpacked into rows, so no user row is paired with another.
+    """
+    cols = [t.lower() for t in TRAIT_ORDER]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    agg = vectors.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        *[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs],
+    )
+    def defined(c):
+        # Undefined (fewer than two users, or a constant trait) is null.
+        return F.when((F.col("n_users") >= 2) & ~F.isnan(F.col(c)), F.col(c))
+
+    rows = F.array(*[F.struct(F.lit(a).alias("trait_a"), F.lit(b).alias("trait_b"), defined(f"{a}__{b}").alias("corr")) for a, b in pairs])
+    return agg.select("region", "n_users", F.inline(rows)).select("region", "trait_a", "trait_b", "n_users", "corr")

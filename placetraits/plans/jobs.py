@@ -568,3 +568,8 @@ def region_scoring_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.sum((F.col("status") == s).cast("long")).alias(f"n_{s}") for s in STATUSES]
     agg = statuses.groupBy("region").agg(F.count(F.lit(1)).alias("n_users"), *counts)
     return agg.withColumn("ok_share", F.col("n_ok") / F.col("n_users"))
+
+
+def trait_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how the five selected trait values move together across users."""
+    return prof.trait_correlations(_points(spark, tables_dir))

@@ -607,6 +607,31 @@ FROM (SELECT b.region, CASE WHEN t.screen_name IS NULL THEN 'not_fetched' WHEN t
       FROM batched b LEFT JOIN tstatus t USING (screen_name) LEFT JOIN status s USING (screen_name)) b
 GROUP BY b.region""")
 
+TRAIT_CORRELATIONS_SQL = _q(_ROSTER, _SCORES, _VALUES, body="""
+, uvec AS (
+  SELECT region, screen_name,
+    max(percentage) FILTER (WHERE trait = 'Openness') AS openness,
+    max(percentage) FILTER (WHERE trait = 'Conscientiousness') AS conscientiousness,
+    max(percentage) FILTER (WHERE trait = 'Extraversion') AS extraversion,
+    max(percentage) FILTER (WHERE trait = 'Agreeableness') AS agreeableness,
+    max(percentage) FILTER (WHERE trait = 'Neuroticism') AS neuroticism
+  FROM vals GROUP BY ALL
+),
+full5 AS (
+  SELECT * FROM uvec WHERE openness IS NOT NULL AND conscientiousness IS NOT NULL AND extraversion IS NOT NULL
+    AND agreeableness IS NOT NULL AND neuroticism IS NOT NULL
+),
+longv AS (
+  UNPIVOT full5 ON openness, conscientiousness, extraversion, agreeableness, neuroticism INTO NAME trait VALUE v
+),
+ord AS (SELECT * FROM (VALUES ('openness', 0), ('conscientiousness', 1), ('extraversion', 2), ('agreeableness', 3), ('neuroticism', 4)) t(trait, k))
+SELECT a.region, a.trait AS trait_a, b.trait AS trait_b, count(*) AS n_users,
+  CASE WHEN count(*) >= 2 AND NOT isnan(corr(a.v, b.v)) THEN corr(a.v, b.v) END AS corr
+FROM longv a JOIN longv b ON a.region = b.region AND a.screen_name = b.screen_name
+JOIN ord oa ON oa.trait = a.trait JOIN ord ob ON ob.trait = b.trait
+WHERE oa.k < ob.k
+GROUP BY ALL""")
+
 # A stream's final output equals its batch job's result.
 STREAM_TAG_REGIONS_SQL = _q(_TAGGED, body="SELECT seq, priority, region, screen_name, lon, lat FROM tagged WHERE protected = false")
 STREAM_QUARANTINE_SQL = QUARANTINE_BAD_MESSAGES_SQL
