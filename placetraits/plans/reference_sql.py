@@ -258,7 +258,8 @@ FROM sights s JOIN (
 GROUP BY s.screen_name, d.n_regions, d.regions""")
 
 REGION_HOURLY_VOLUME_SQL = _q(_TAGGED, body="""
-SELECT region, date_trunc('hour', created_at) AS hour, count(DISTINCT post_id) AS n_posts, count(DISTINCT screen_name) AS n_users
+SELECT region, to_timestamp(floor(epoch_us(created_at) / 3600000000) * 3600) AS hour,
+  count(DISTINCT post_id) AS n_posts, count(DISTINCT screen_name) AS n_users
 FROM sights GROUP BY ALL""")
 
 TOP_POSTERS_PER_REGION_SQL = _q(_TAGGED, body="""

@@ -128,14 +128,22 @@ def stream_quarantine(feed: DataFrame, out: str, checkpoint: str, available_now:
 # ---------------------------------------------------------------- numbering
 
 def _progress_total(spark: SparkSession, folder: str, batch_id: int) -> tuple[bool, int]:
-    """(already done, usable messages before this batch) from the progress table."""
+    """(already done, usable messages before this batch) from the progress table.
+
+    Every micro-batch writes its row, so the previous batch's partition holds
+    the running total; the whole table is read only if that row is missing.
+    """
     if not path_exists(spark, folder):
         return False, 0
+    if path_exists(spark, f"{folder}/batch_id={batch_id}"):
+        return True, 0
+    prev = f"{folder}/batch_id={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, prev):
+        return False, int(spark.read.parquet(prev).first()["total"])
     rows = spark.read.parquet(folder).agg(
-        F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("done"),
-        F.max(F.when(F.col("batch_id") < batch_id, F.col("total"))).alias("before"),
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("total"))).alias("before")
     ).first()
-    return bool(rows["done"]), int(rows["before"] or 0)
+    return False, int(rows["before"] or 0)
 
 
 def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, dedup_delay: str = DEDUP_DELAY):

@@ -132,3 +132,22 @@ def test_both_first_sighting_paths_agree(spark):
         one = col.first_seen_from_messages(parsed, b).collect()
         many = col.first_seen_users(col.sightings(parsed, b)).collect()
         assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_profile_records_land_in_one_file_and_read_back(spark, tmp_path):
+    import glob
+    import json
+
+    from placetraits import api
+
+    folder = data_dir("sf0.01")
+    profiles = jobs.region_profiles(spark, folder)
+    out = str(tmp_path / "records")
+    api.write_profiles(profiles, out)
+    parts = glob.glob(f"{out}/part-*")
+    assert len(parts) == 1
+    records = [json.loads(line) for line in open(parts[0])]
+    want = {}
+    for r in profiles.collect():
+        want.setdefault(r["region"], {})[r["facet"]] = r["mean"]
+    assert {r["region"]: r["facets"] for r in records} == want
