@@ -1,6 +1,6 @@
 """Defaults shared by the jobs.
 
-The numbers are the collection and scoring limits of the original workflow:
+The numbers are the collection and scoring limits of the workflow:
 1,000 users per region, batches of 150 users, six batches per region, and two
 timeline pages of 200 posts per user.
 """

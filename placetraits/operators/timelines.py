@@ -148,7 +148,8 @@ def content_item_rows(recent: DataFrame, source_id: str = SOURCE_ID, legacy_repl
     """Recent posts shaped as the eight-field content item, with the numeric id kept.
 
     ``reply`` is true for replies.  ``legacy_reply=True`` gives the inverted
-    flag the original client sent (true for posts that are *not* replies).
+    flag (true for posts that are *not* replies), for comparison with items
+    built that way.
     """
     is_reply = F.col("reply_to").isNotNull()
     return recent.select(
