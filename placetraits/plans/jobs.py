@@ -144,12 +144,35 @@ def users_in_several_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return col.users_in_several_regions(_sightings(spark, tables_dir))
 
 
-def _priority_roster(spark: SparkSession, tables_dir: str, work: str, quota: int = QUOTA) -> DataFrame:
+STAGED_COLUMNS = [
+    "seq", "received_at", "post_id", "created_at", "user_id", "screen_name", "protected", "lon", "lat", "value",
+]
+
+
+def _staged(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """The feed parsed once and stored, partitioned by outcome.
+
+    Usable rows keep their typed post columns without the raw text; bad rows
+    keep the raw text for the quarantine.  Later steps read this compact table
+    instead of parsing the messages again.
+    """
+    parsed = _parsed(spark, tables_dir)
+    keep_text = F.when(F.col("outcome") != F.lit(msg.USABLE), F.col("value"))
+    staged = parsed.select(*[keep_text.alias("value") if c == "value" else c for c in STAGED_COLUMNS], "outcome")
+    return sinks.write_table(staged, f"{work}/parsed", ["outcome"])
+
+
+def _quarantine_from(staged: DataFrame, folder: str) -> DataFrame:
+    return sinks.write_table(msg.quarantine_bad_messages(staged), folder)
+
+
+def _priority_roster(spark: SparkSession, tables_dir: str, work: str, quota: int = QUOTA, staged: DataFrame | None = None) -> DataFrame:
     """The priority-policy roster, with the per-box first sightings stored first."""
     boxes = _boxes(spark, tables_dir)
-    per_box = sinks.write_table(
-        col.first_sighting_per_box(_sightings(spark, tables_dir)), f"{work}/first_per_box", ["priority"]
-    )
+    if staged is None:
+        staged = _staged(spark, tables_dir, work)
+    sights = col.sightings(staged, boxes, _width(spark, tables_dir))
+    per_box = sinks.write_table(col.first_sighting_per_box(sights), f"{work}/first_per_box", ["priority"])
     steps = iter(range(1_000_000))
 
     def persist(df: DataFrame) -> DataFrame:
@@ -166,9 +189,9 @@ def collect_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     not written again), and the roster is returned.
     """
     work = job_dir(spark, tables_dir, "collect_roster")
-    parsed = _parsed(spark, tables_dir)
-    sinks.write_table(msg.quarantine_bad_messages(parsed), f"{work}/quarantine")
-    roster = sinks.write_table(_priority_roster(spark, tables_dir, work), f"{work}/result")
+    staged = _staged(spark, tables_dir, work)
+    _quarantine_from(staged, f"{work}/quarantine")
+    roster = sinks.write_table(_priority_roster(spark, tables_dir, work, staged=staged), f"{work}/result")
     sinks.append_roster(roster, f"{work}/roster")
     return roster
 
@@ -176,9 +199,9 @@ def collect_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_roster_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed to roster in one pass: each author goes to the box of their first sighting."""
     work = job_dir(spark, tables_dir, "collect_roster_first_seen")
-    parsed = _parsed(spark, tables_dir)
-    sinks.write_table(msg.quarantine_bad_messages(parsed), f"{work}/quarantine")
-    firsts = col.first_seen(parsed, _boxes(spark, tables_dir), _width(spark, tables_dir))
+    staged = _staged(spark, tables_dir, work)
+    _quarantine_from(staged, f"{work}/quarantine")
+    firsts = col.first_seen(staged, _boxes(spark, tables_dir), _width(spark, tables_dir))
     roster = sinks.write_table(col.roster_first_seen(firsts, QUOTA), f"{work}/result")
     sinks.append_roster(roster, f"{work}/roster")
     return roster
@@ -186,8 +209,9 @@ def collect_roster_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def policy_roster_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, tables_dir, "policy_roster_diff")
-    priority = _priority_roster(spark, tables_dir, work)
-    first = col.roster_first_seen(_first_seen(spark, tables_dir), QUOTA)
+    staged = _staged(spark, tables_dir, work)
+    priority = _priority_roster(spark, tables_dir, work, staged=staged)
+    first = col.roster_first_seen(col.first_seen(staged, _boxes(spark, tables_dir), _width(spark, tables_dir)), QUOTA)
     return col.policy_roster_diff(priority, first)
 
 
@@ -450,9 +474,9 @@ def region_profiles_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_to_region_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: collect the roster from the feed, store it, then profile it."""
     work = job_dir(spark, tables_dir, "feed_to_region_profiles")
-    parsed = _parsed(spark, tables_dir)
-    sinks.write_table(msg.quarantine_bad_messages(parsed), f"{work}/quarantine")
-    roster = sinks.write_table(_priority_roster(spark, tables_dir, work), f"{work}/result")
+    staged = _staged(spark, tables_dir, work)
+    _quarantine_from(staged, f"{work}/quarantine")
+    roster = sinks.write_table(_priority_roster(spark, tables_dir, work, staged=staged), f"{work}/result")
     sinks.append_roster(roster, f"{work}/roster")
     users = roster.withColumn("region", F.lower("region"))
     batched = ros.assign_batches(users, BATCH_SIZE, MAX_BATCHES)
