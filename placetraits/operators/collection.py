@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..config import MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
 from .messages import DEFAULT_BUCKET_WIDTH, number_arrivals
-from .regions import MAX_LITERAL_BOXES, first_box_expr, tag_points, usable_boxes
+from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, usable_boxes, valid_box_rows
 
 
 def sightings(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -62,8 +62,11 @@ def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame, bucket_width:
     aggregate of fixed-width columns (``min_by``).  The box name is looked up
     afterwards from the small box table.
     """
+    rows = valid_box_rows(boxes, MAX_LITERAL_BOXES)
+    if rows is None:
+        raise ValueError(f"more than {MAX_LITERAL_BOXES} valid boxes to inline")
     numbered = number_arrivals(parsed, bucket_width).filter(F.col("protected") == F.lit(False))
-    labelled = numbered.select("screen_name", "seq", "idx", first_box_expr(boxes).alias("priority")).filter(
+    labelled = numbered.select("screen_name", "seq", "idx", first_box_test(rows).alias("priority")).filter(
         F.col("priority").isNotNull()
     )
     firsts = labelled.groupBy("screen_name").agg(
@@ -71,7 +74,7 @@ def first_seen_from_messages(parsed: DataFrame, boxes: DataFrame, bucket_width:
         F.min_by("idx", "seq").alias("idx"),
         F.min_by("priority", "seq").alias("priority"),
     )
-    names = usable_boxes(boxes).select("priority", "region")
+    names = parsed.sparkSession.createDataFrame([(r["priority"], r["region"]) for r in rows], "priority int, region string")
     return firsts.join(F.broadcast(names), "priority").select("screen_name", "first_seq", "idx", "priority", "region")
 
 
@@ -91,7 +94,7 @@ def roster_first_seen(first_seen: DataFrame, quota: int | None = QUOTA) -> DataF
 
 def first_seen(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """First sightings, by the single-row path when the boxes can be inlined."""
-    if usable_boxes(boxes).limit(MAX_LITERAL_BOXES + 1).count() <= MAX_LITERAL_BOXES:
+    if valid_box_rows(boxes, MAX_LITERAL_BOXES) is not None:
         return first_seen_from_messages(parsed, boxes, bucket_width)
     return first_seen_users(sightings(parsed, boxes, bucket_width))
 

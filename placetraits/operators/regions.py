@@ -41,6 +41,12 @@ def usable_boxes(boxes: DataFrame) -> DataFrame:
     return boxes.filter(box_is_valid()).select(*BOX_COLUMNS)
 
 
+def valid_box_rows(boxes: DataFrame, limit: int):
+    """The valid boxes in priority order, or None when there are more than ``limit``."""
+    rows = usable_boxes(boxes).orderBy("priority").limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
+
+
 def _inside(points: DataFrame, boxes: DataFrame):
     return (
         points["lon"].between(boxes["west"], boxes["east"])
@@ -61,9 +67,10 @@ def tag_points(
     """
     valid = usable_boxes(boxes)
     pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    n_boxes = valid.count()
-    if n_boxes <= max_broadcast_boxes:
-        b = F.broadcast(valid)
+    rows = valid_box_rows(boxes, max_broadcast_boxes)
+    if rows is not None:
+        # The box table is read once, its size checked, and broadcast.
+        b = F.broadcast(points.sparkSession.createDataFrame(rows, valid.schema))
         return pts.join(b, _inside(pts, b), "inner").drop("west", "south", "east", "north")
     g = float(cell_degrees)
     cells = valid.select(
@@ -94,8 +101,9 @@ def flag_in_any_box(points: DataFrame, boxes: DataFrame, key: str = "seq") -> Da
     expression, so the rows are read once and nothing is joined.  With more,
     the tagged keys (``key`` must identify a point row) are joined back.
     """
-    if usable_boxes(boxes).limit(MAX_LITERAL_BOXES + 1).count() <= MAX_LITERAL_BOXES:
-        return points.withColumn("in_box", in_any_box_expr(boxes))
+    rows = valid_box_rows(boxes, MAX_LITERAL_BOXES)
+    if rows is not None:
+        return points.withColumn("in_box", in_box_test(rows))
     tagged = tag_points(points.select(key, "lon", "lat"), boxes).select(key).distinct()
     return points.join(tagged.withColumn("in_box", F.lit(True)), key, "left").withColumn(
         "in_box", F.coalesce(F.col("in_box"), F.lit(False))
@@ -133,21 +141,43 @@ def box_overlaps(boxes: DataFrame) -> DataFrame:
 
 
 
+def _inside_literal(r) -> F.Column:
+    lon, lat = F.col("lon"), F.col("lat")
+    return lon.between(F.lit(r["west"]), F.lit(r["east"])) & lat.between(F.lit(r["south"]), F.lit(r["north"]))
+
+
+def first_box_test(rows) -> F.Column:
+    """Priority of the lowest-priority box of ``rows`` holding the row's point, or null."""
+    if not rows:
+        return F.lit(None).cast("int")
+    expr = F
+    for r in sorted(rows, key=lambda r: r["priority"]):
+        expr = expr.when(_inside_literal(r), F.lit(r["priority"]))
+    return expr
+
+
+def in_box_test(rows) -> F.Column:
+    """The row's point lies in one of the boxes of ``rows``."""
+    test = None
+    for r in rows:
+        test = _inside_literal(r) if test is None else test | _inside_literal(r)
+    return F.lit(False) if test is None else F.coalesce(test, F.lit(False))
+
+
+def _literal_rows(boxes: DataFrame, max_boxes: int):
+    rows = valid_box_rows(boxes, max_boxes)
+    if rows is None:
+        raise ValueError(f"more than {max_boxes} valid boxes to inline")
+    return rows
+
+
 def first_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
     """Priority of the lowest-priority valid box holding the row's point, or null.
 
     The boxes are read once (their number checked) and inlined, so each row is
     tested without a join and keeps a single row.
     """
-    rows = usable_boxes(boxes).orderBy("priority").limit(max_boxes + 1).collect()
-    if len(rows) > max_boxes:
-        raise ValueError(f"more than {max_boxes} valid boxes to inline")
-    lon, lat = F.col("lon"), F.col("lat")
-    expr = F
-    for r in rows:
-        inside = lon.between(F.lit(r["west"]), F.lit(r["east"])) & lat.between(F.lit(r["south"]), F.lit(r["north"]))
-        expr = expr.when(inside, F.lit(r["priority"]))
-    return F.lit(None).cast("int") if not rows else expr
+    return first_box_test(_literal_rows(boxes, max_boxes))
 
 
 def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
@@ -156,14 +186,4 @@ def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.C
     For streams, where a flag cannot be joined back per message.  The valid
     boxes are read once and their number is checked.
     """
-    rows = usable_boxes(boxes).limit(max_boxes + 1).collect()
-    if len(rows) > max_boxes:
-        raise ValueError(f"more than {max_boxes} valid boxes to inline")
-    if not rows:
-        return F.lit(False)
-    lon, lat = F.col("lon"), F.col("lat")
-    test = None
-    for r in rows:
-        one = lon.between(F.lit(r["west"]), F.lit(r["east"])) & lat.between(F.lit(r["south"]), F.lit(r["north"]))
-        test = one if test is None else test | one
-    return F.coalesce(test, F.lit(False))
+    return in_box_test(_literal_rows(boxes, max_boxes))
