@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_ROWS, QUOTA
+from ..config import MAX_BROADCAST_BOXES, MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
 from .messages import DEFAULT_BUCKET_WIDTH, number_arrivals
 from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, usable_boxes, valid_box_rows
@@ -138,9 +138,16 @@ def roster_priority(
     return admitted.select("idx", "region", "screen_name")
 
 
-def box_priorities(boxes: DataFrame) -> list[int]:
-    """Priorities of the valid boxes, ascending (the box table is small)."""
-    return [r["priority"] for r in usable_boxes(boxes).select("priority").orderBy("priority").collect()]
+def box_priorities(boxes: DataFrame, max_boxes: int = MAX_BROADCAST_BOXES) -> list[int]:
+    """Priorities of the valid boxes, ascending.
+
+    The priority policy takes one step per box; past ``max_boxes`` boxes the
+    first-seen policy, a single pass, is the one to use.
+    """
+    rows = valid_box_rows(boxes, max_boxes)
+    if rows is None:
+        raise ValueError(f"more than {max_boxes} valid boxes: use the first_seen policy")
+    return [r["priority"] for r in rows]
 
 
 def users_in_several_regions(sights: DataFrame) -> DataFrame:
