@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..config import MAX_BROADCAST_BOXES, MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
 from .messages import DEFAULT_BUCKET_WIDTH, number_arrivals
-from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, usable_boxes, valid_box_rows
+from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, valid_box_rows
 
 
 def sightings(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
