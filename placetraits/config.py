@@ -65,6 +65,12 @@ def shared_dir(spark) -> str:
 
 
 def job_dir(spark, tables_dir: str, job: str) -> str:
-    """Stable output folder of one job over one input folder."""
+    """Stable output folder of one job over one input folder.
+
+    The package version is part of the path, so checkpoints and stored state
+    written by another version are never resumed.
+    """
+    from . import __version__
+
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/placetraits/{key}/{job}"
+    return f"{shared_dir(spark)}/placetraits/v{__version__}/{key}/{job}"
