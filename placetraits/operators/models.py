@@ -20,6 +20,21 @@ from .profiles import nearest_of
 VECTOR = [t.lower() for t in TRAIT_ORDER]
 
 
+USERS_PER_PARTITION = 200_000
+
+
+def _sized(points: DataFrame) -> DataFrame:
+    """The points cached in about one partition per ``USERS_PER_PARTITION`` users.
+
+    Iterative learners run one pass per iteration; after a shuffle the points
+    would otherwise sit in as many partitions as the session's shuffle setting,
+    most of them nearly empty.
+    """
+    n = points.count()
+    parts = max(1, -(-n // USERS_PER_PARTITION))
+    return points.repartition(parts).cache()
+
+
 def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     return points.withColumn("_b", nearest_of(VECTOR, list(enumerate(centers)))).withColumn(
         "cluster", F.col("_b.k").cast("int")
@@ -35,7 +50,7 @@ def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     re-seeded with the user farthest from their centroid, so with at least
     ``k`` distinct users all ``k`` clusters are used.
     """
-    points = points.select("region", "screen_name", *VECTOR)
+    points = _sized(points.select("region", "screen_name", *VECTOR))
     n_distinct = points.select(*VECTOR).distinct().limit(k).count()
     if n_distinct == 0:
         return points.select("region", "screen_name", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
@@ -45,7 +60,6 @@ def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k_eff:
         centers.append(centers[-1])
-    points = points.cache()
     for _ in range(max_rounds):
         assigned = _assign(points, centers)
         stats = {
@@ -79,12 +93,12 @@ def predict_regions(points: DataFrame, test_share: float = 0.3, reg_param: float
     (region, screen_name, split, predicted, probability, correct).  Accuracy
     on the held-out users above the majority rate says the regions differ.
     """
-    data = points.withColumn("split", F.when(_in_test(F.col("screen_name"), test_share), "test").otherwise("train"))
+    data = _sized(points).withColumn("split", F.when(_in_test(F.col("screen_name"), test_share), "test").otherwise("train"))
     train = data.filter(F.col("split") == "train")
     indexer = StringIndexer(inputCol="region", outputCol="label", handleInvalid="keep").fit(train)
     labels = indexer.labels
     feats = VectorAssembler(inputCols=VECTOR, outputCol="features")
-    lr = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=200, featuresCol="features", labelCol="label")
+    lr = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=100, featuresCol="features", labelCol="label")
     model = lr.fit(feats.transform(indexer.transform(train)))
     scored = model.transform(feats.transform(data))
     label_of = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
