@@ -16,6 +16,11 @@ from ..streaming import feed_streams as fst
 from ..streaming import roster_stream as rst
 
 
+def _parts(spark: SparkSession) -> int:
+    """One shuffle and state partition per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fst.read_feed_stream(spark, tables_dir, glob="feed_messages.parquet")
 
@@ -26,19 +31,19 @@ def _boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str) -> str:
     work = job_dir(spark, tables_dir, "stream_ingest")
-    fst.ingest_feed(_feed(spark, tables_dir), work, f"{work}/_checkpoint")
+    fst.ingest_feed(_feed(spark, tables_dir), work, f"{work}/_checkpoint", state_partitions=_parts(spark))
     return work
 
 
 def stream_tag_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, tables_dir, "stream_tag_regions")
-    fst.stream_tag_regions(_feed(spark, tables_dir), _boxes(spark, tables_dir), work, f"{work}/_checkpoint")
+    fst.stream_tag_regions(_feed(spark, tables_dir), _boxes(spark, tables_dir), work, f"{work}/_checkpoint", state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/tagged").select("seq", "priority", "region", "screen_name", "lon", "lat")
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, tables_dir, "stream_quarantine")
-    fst.stream_quarantine(_feed(spark, tables_dir), f"{work}/quarantine", f"{work}/_checkpoint")
+    fst.stream_quarantine(_feed(spark, tables_dir), f"{work}/quarantine", f"{work}/_checkpoint", state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/quarantine").select("seq", "received_at", "reason", "value")
 
 
@@ -46,7 +51,7 @@ def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = _ingest(spark, tables_dir)
     work = job_dir(spark, tables_dir, "stream_first_seen")
     arrivals = fst.read_arrivals_stream(spark, f"{ingest}/arrivals")
-    fst.stream_first_seen(arrivals, _boxes(spark, tables_dir), f"{work}/first_seen", f"{work}/_checkpoint")
+    fst.stream_first_seen(arrivals, _boxes(spark, tables_dir), f"{work}/first_seen", f"{work}/_checkpoint", state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/first_seen")
 
 
@@ -55,7 +60,7 @@ def stream_cap_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = job_dir(spark, tables_dir, "stream_first_seen")
     work = job_dir(spark, tables_dir, "stream_cap_per_region")
     firsts = spark.readStream.schema(fst.FIRST_SEEN).parquet(f"{first}/first_seen")
-    fst.stream_cap_per_region(firsts, f"{work}/capped", f"{work}/_checkpoint", QUOTA)
+    fst.stream_cap_per_region(firsts, f"{work}/capped", f"{work}/_checkpoint", QUOTA, state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/capped")
 
 
@@ -63,13 +68,13 @@ def stream_region_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFra
     ingest = _ingest(spark, tables_dir)
     work = job_dir(spark, tables_dir, "stream_region_hourly_volume")
     arrivals = fst.read_arrivals_stream(spark, f"{ingest}/arrivals")
-    fst.stream_region_hourly_volume(arrivals, _boxes(spark, tables_dir), f"{work}/counts", f"{work}/_checkpoint")
+    fst.stream_region_hourly_volume(arrivals, _boxes(spark, tables_dir), f"{work}/counts", f"{work}/_checkpoint", state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/counts")
 
 
 def stream_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = job_dir(spark, tables_dir, "stream_feed_quality")
-    fst.stream_feed_quality(_feed(spark, tables_dir), _boxes(spark, tables_dir), f"{work}/counts", f"{work}/_checkpoint")
+    fst.stream_feed_quality(_feed(spark, tables_dir), _boxes(spark, tables_dir), f"{work}/counts", f"{work}/_checkpoint", state_partitions=_parts(spark))
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -77,5 +82,5 @@ def collect_roster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = _ingest(spark, tables_dir)
     work = job_dir(spark, tables_dir, "collect_roster_stream")
     return rst.collect_roster_stream(
-        spark, f"{ingest}/arrivals", _boxes(spark, tables_dir), f"{work}/roster", f"{work}/_checkpoint", QUOTA
+        spark, f"{ingest}/arrivals", _boxes(spark, tables_dir), f"{work}/roster", f"{work}/_checkpoint", QUOTA, _parts(spark)
     ).select("idx", "region", "screen_name")

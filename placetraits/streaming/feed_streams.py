@@ -89,10 +89,25 @@ def distinct_stream(feed: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFram
     return feed.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def _run(writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
+    """Starts a query; ``state_partitions`` fixes its shuffle and state partitions.
+
+    A query takes its partition count from the session when it first starts
+    and keeps it in its checkpoint; the session setting is restored at once.
+    """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    q = w.start()
+    parts = state_partitions
+    spark = SparkSession.getActiveSession()
+    conf = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(conf) if (parts and spark) else None
+    try:
+        if before is not None:
+            spark.conf.set(conf, str(parts))
+        q = w.start()
+    finally:
+        if before is not None:
+            spark.conf.set(conf, before)
     if available_now:
         q.awaitTermination()
     return q
@@ -104,7 +119,7 @@ def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
 
 # ---------------------------------------------------------------- stateless
 
-def stream_tag_regions(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def stream_tag_regions(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Public usable messages labelled by box into ``out/tagged``; bad ones into ``out/quarantine``."""
     parsed = parse_messages(distinct_stream(feed))
 
@@ -116,13 +131,13 @@ def stream_tag_regions(feed: DataFrame, boxes: DataFrame, out: str, checkpoint:
         upsert_partitions(_with_batch(quarantine_bad_messages(batch), batch_id), f"{out}/quarantine", ["batch_id"])
         batch.unpersist()
 
-    return _run(parsed.writeStream.foreachBatch(each), checkpoint, available_now)
+    return _run(parsed.writeStream.foreachBatch(each), checkpoint, available_now, state_partitions)
 
 
-def stream_quarantine(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def stream_quarantine(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Unusable messages appended to a Parquet sink, each exactly once."""
     bad = quarantine_bad_messages(parse_messages(distinct_stream(feed)))
-    return _run(bad.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
+    return _run(bad.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now, state_partitions)
 
 
 # ---------------------------------------------------------------- numbering
@@ -146,7 +161,7 @@ def _progress_total(spark: SparkSession, folder: str, batch_id: int) -> tuple[bo
     return False, int(rows["before"] or 0)
 
 
-def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, dedup_delay: str = DEDUP_DELAY):
+def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, dedup_delay: str = DEDUP_DELAY, state_partitions: int | None = None):
     """Parses, numbers and stores the feed micro-batch by micro-batch.
 
     Writes ``out/arrivals`` (usable messages with their arrival number ``idx``),
@@ -173,7 +188,7 @@ def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool
         upsert_partitions(progress, f"{out}/progress", ["batch_id"])
         batch.unpersist()
 
-    return _run(parsed.writeStream.foreachBatch(each), checkpoint, available_now)
+    return _run(parsed.writeStream.foreachBatch(each), checkpoint, available_now, state_partitions)
 
 
 def read_arrivals_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,12 +267,12 @@ def cap_stream(first_seen: DataFrame, quota: int = QUOTA) -> DataFrame:
     )
 
 
-def stream_first_seen(arrivals: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    return _run(first_seen_stream(arrivals, boxes).writeStream.format("parquet").option("path", out), checkpoint, available_now)
+def stream_first_seen(arrivals: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
+    return _run(first_seen_stream(arrivals, boxes).writeStream.format("parquet").option("path", out), checkpoint, available_now, state_partitions)
 
 
-def stream_cap_per_region(first_seen: DataFrame, out: str, checkpoint: str, quota: int = QUOTA, available_now: bool = True):
-    return _run(cap_stream(first_seen, quota).writeStream.format("parquet").option("path", out), checkpoint, available_now)
+def stream_cap_per_region(first_seen: DataFrame, out: str, checkpoint: str, quota: int = QUOTA, available_now: bool = True, state_partitions: int | None = None):
+    return _run(cap_stream(first_seen, quota).writeStream.format("parquet").option("path", out), checkpoint, available_now, state_partitions)
 
 
 # ---------------------------------------------------------------- running counts
@@ -269,7 +284,7 @@ def _overwrite_each(out: str):
     return each
 
 
-def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Running distinct posts and authors per (region, creation hour).
 
     Posts and (region, hour, author) pairs are each deduplicated in state, so
@@ -284,10 +299,10 @@ def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str,
     counts = posts.unionByName(users).groupBy("region", "hour").agg(
         F.sum("p").cast("long").alias("n_posts"), F.sum("u").cast("long").alias("n_users")
     )
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each(out)), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each(out)), checkpoint, available_now, state_partitions)
 
 
-def stream_feed_quality(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def stream_feed_quality(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Running daily counts of message outcomes, each distinct message once."""
     parsed = parse_messages(distinct_stream(feed))
     usable = F.col("outcome") == USABLE
@@ -307,4 +322,4 @@ def stream_feed_quality(feed: DataFrame, boxes: DataFrame, out: str, checkpoint:
         n(has_point & ~in_box).alias("outside"),
         n(has_point & in_box).alias("tagged"),
     )
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each(out)), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each(out)), checkpoint, available_now, state_partitions)

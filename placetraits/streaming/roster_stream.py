@@ -45,6 +45,7 @@ def collect_roster_stream(
     roster_folder: str,
     checkpoint_root: str,
     quota: int = QUOTA,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Runs one admission query per valid box in priority order; returns the roster."""
     valid = valid_box_rows(boxes, MAX_BROADCAST_BOXES)
@@ -79,7 +80,7 @@ def collect_roster_stream(
                 .text(roster_folder)
             )
 
-        _run(sights.writeStream.foreachBatch(admit), f"{checkpoint_root}/box={p}")
+        _run(sights.writeStream.foreachBatch(admit), f"{checkpoint_root}/box={p}", True, state_partitions)
     stored = _stored(spark, roster_folder)
     if stored is None:
         return spark.createDataFrame([], "idx bigint, region string, screen_name string")
