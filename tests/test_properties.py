@@ -49,3 +49,26 @@ def test_numbering_is_a_dense_rank_for_any_bucket_width(spark, seqs, width):
     df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
     got = sorted((r["seq"], r["n"]) for r in number_rows(df, "seq", "n", bucket_width=width).collect())
     assert got == [(s, i + 1) for i, s in enumerate(sorted(seqs))]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.text(max_size=40), min_size=1, max_size=20))
+def test_any_text_is_labelled_and_never_fails(spark, texts):
+    import datetime as dt
+    import json
+
+    from placetraits.operators import messages as msg
+
+    post = json.dumps({"id": 5, "created_at": "Mon Mar 02 10:15:22 +0000 2026",
+                       "user": {"id": 1, "screen_name": "a", "protected": False}})
+    # every cut of a valid post (made up for the test) plus random text
+    values = [post[:k] for k in range(0, len(post) + 1, 7)] + [post] + texts
+    t = dt.datetime(2026, 3, 2)
+    feed = spark.createDataFrame([(i, t, v) for i, v in enumerate(values)], "seq bigint, received_at timestamp, value string")
+    rows = msg.parse_feed_messages(feed).collect()
+    assert len(rows) == len(values)
+    assert {r["outcome"] for r in rows} <= {"usable", "malformed_json", "missing_user"}
+    full = [r for r in rows if r["value"] == post]
+    assert all(r["outcome"] == "usable" and r["post_id"] == 5 for r in full)
+    cuts = [r for r in rows if r["seq"] < len(range(0, len(post) + 1, 7)) and r["value"] != post]
+    assert all(r["outcome"] == "malformed_json" for r in cuts)
