@@ -11,6 +11,7 @@ from ..sources.tables import read_table
 from .chosen_path import similar_documents
 from .decontamination import leaked_items
 from .packing import pack_documents
+from .repeats import remove_repeats
 from .sharding import rendezvous_shard, shard_records
 from .surrogates import replace_personal_data
 from .toxicity import fit_severity, score_severity
@@ -65,3 +66,11 @@ def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds."""
     return leaked_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def remove_corpus_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings, as counts and a digest."""
+    span_bytes = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", span_bytes.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
