@@ -158,7 +158,7 @@ def _candidates(sets: DataFrame, work: Workspace) -> DataFrame:
     """Links (a, b) that connect all sets whose sketches look alike in some bucket."""
     waiting = sets.select("set_id", F.explode("paths").alias("path"))
     for level in range(DEPTH):
-        placed = waiting.withColumn("node", F.get("path", F.lit(level)))
+        placed = waiting.select("set_id", "path", F.get("path", F.lit(level)).alias("node"))
         sizes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first")).filter("n > 1")
         placed = work.store(placed.join(sizes, "node").select("set_id", "path", "node", "n", "first"), f"level{level}")
         small = placed.filter(F.col("n") <= BUCKET).select("set_id", "node")
