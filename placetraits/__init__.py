@@ -7,4 +7,4 @@ step is a DataFrame transformation; streaming variants use Structured
 Streaming with checkpointed state.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

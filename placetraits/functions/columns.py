@@ -30,7 +30,7 @@ def post_time(text: Column) -> Column:
 
 
 def is_json_array_text(text: Column) -> Column:
-    return F.ltrim(text).startswith("[")
+    return text.rlike(r"^\s*\[")
 
 
 def tokens(text: Column) -> Column:

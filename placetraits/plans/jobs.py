@@ -401,7 +401,8 @@ def score_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The log lives in the job folder, partitioned by region and batch number;
     rewriting a batch replaces its partition, so a retried run never
-    duplicates rows.
+    duplicates rows.  Batches logged by earlier runs count as done, so a rerun
+    takes the following users.
     """
     work = job_dir(spark, tables_dir, "score_next_batch")
     roster = _clean_roster(spark, tables_dir)
@@ -409,10 +410,12 @@ def score_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses = us.user_profiles(
         roster, _pages(spark, tables_dir), posts, tl.recent_posts(posts, PAGE_SIZE, PAGES), _responses(spark, tables_dir)
     )
-    batch = sinks.write_table(
-        att.score_next_batch(roster, _attempts(spark, tables_dir), statuses, BATCH_SIZE), f"{work}/batch"
-    )
-    sinks.upsert_partitions(att.as_log_rows(batch), f"{work}/attempts_log", ["region", "batch_no"])
+    log = f"{work}/attempts_log"
+    attempts = _attempts(spark, tables_dir)
+    if sinks.path_exists(spark, log):
+        attempts = attempts.unionByName(spark.read.parquet(log).select(attempts.columns))
+    batch = sinks.write_table(att.score_next_batch(roster, attempts, statuses, BATCH_SIZE), f"{work}/batch")
+    sinks.upsert_partitions(att.as_log_rows(batch), log, ["region", "batch_no"])
     return batch
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import QUOTA, job_dir
-from ..sources.tables import read_table
+from ..sources.sinks import is_folder
+from ..sources.tables import read_table, table_path
 from ..streaming import feed_streams as fst
 from ..streaming import roster_stream as rst
 
@@ -22,6 +23,10 @@ def _parts(spark: SparkSession) -> int:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed table as a stream, whether it is one file or a folder of them."""
+    path = table_path(tables_dir, "feed_messages")
+    if is_folder(spark, path):
+        return fst.read_feed_stream(spark, path)
     return fst.read_feed_stream(spark, tables_dir, glob="feed_messages.parquet")
 
 

@@ -1,6 +1,6 @@
 """Explicit schemas for every JSON payload the jobs read.
 
-Nothing is inferred: the feed, the timeline pages and the scoring replies are
+Nothing is inferred: the timeline pages and the scoring replies are
 parsed with these types, so ids stay exact 64-bit integers and a malformed
 payload yields nulls instead of a failed job.
 """
@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-# A post as delivered by the feed or returned by a timeline page.  ``user`` is a
+# A post as returned by a timeline page.  ``user`` is a
 # map so that a key holding JSON null can be told apart from a missing key.
 POST_FIELDS = [
     T.StructField("created_at", T.StringType()),
@@ -26,7 +24,6 @@ POST_FIELDS = [
         T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))]),
     ),
 ]
-FEED_MESSAGE = T.StructType(POST_FIELDS + [T.StructField(CORRUPT, T.StringType())])
 TIMELINE_BODY = T.ArrayType(T.StructType(POST_FIELDS))
 
 FACET_NODE = T.StructType(

@@ -2,9 +2,9 @@
 
 The feed source is a folder of Parquet files of (seq, received_at, value),
 read with an explicit schema and replayed in file order; files are expected to
-arrive in ascending ``seq``.  A row the recorder wrote twice is dropped with a
-watermark on ``received_at``: copies must arrive within ``dedup_delay`` of each
-other, and receipt times may run out of order by at most that much.
+arrive in ascending ``seq``.  A row the recorder wrote twice is
+dropped however late it comes, and no first delivery is: the numbers seen stay
+in the query's state, which RocksDB keeps on disk.
 
 Exactly-once output comes from two patterns:
 
@@ -36,7 +36,7 @@ from ..schemas import FEED_TABLE
 from ..session import ship_package
 from ..sources.sinks import path_exists, upsert_partitions
 
-DEDUP_DELAY = "1 hour"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ARRIVALS = T.StructType(
     [
@@ -84,9 +84,9 @@ def read_feed_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder).select("seq", "received_at", "value")
 
 
-def distinct_stream(feed: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drops copies of a message (same seq) that arrive within ``dedup_delay``."""
-    return feed.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
+def distinct_stream(feed: DataFrame) -> DataFrame:
+    """Drops copies of a message (same seq)."""
+    return feed.dropDuplicates(["seq"])
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
@@ -97,17 +97,18 @@ def _run(writer, checkpoint: str, available_now: bool = True, state_partitions:
     """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
-    parts = state_partitions
     spark = SparkSession.getActiveSession()
-    conf = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(conf) if (parts and spark) else None
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
-        if before is not None:
-            spark.conf.set(conf, str(parts))
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         q = w.start()
     finally:
-        if before is not None:
-            spark.conf.set(conf, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if available_now:
         q.awaitTermination()
     return q
@@ -161,7 +162,7 @@ def _progress_total(spark: SparkSession, folder: str, batch_id: int) -> tuple[bo
     return False, int(rows["before"] or 0)
 
 
-def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, dedup_delay: str = DEDUP_DELAY, state_partitions: int | None = None):
+def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Parses, numbers and stores the feed micro-batch by micro-batch.
 
     Writes ``out/arrivals`` (usable messages with their arrival number ``idx``),
@@ -170,7 +171,7 @@ def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool
     micro-batch, so with batches in ascending seq they equal a numbering of
     the whole feed.  A micro-batch already in the progress table is skipped.
     """
-    parsed = parse_messages(distinct_stream(feed, dedup_delay))
+    parsed = parse_messages(distinct_stream(feed))
     spark = feed.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
