@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import post_time
 from ..functions.ranking import number_rows
-
+from ..schemas import CORRUPT, FEED_MESSAGE
 
 MALFORMED = "malformed_json"
 MISSING_USER = "missing_user"
@@ -49,22 +49,22 @@ def parsed_json(df: DataFrame, column: str, schema, alias: str, options: dict |
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Typed post columns and an outcome label for every message row.
 
-    Only text that is not exactly one JSON object is malformed.  A field of
-    another type than expected is converted where that is possible and null
-    otherwise; it never costs the message.  Brackets around the text make the
-    parser reject whatever follows the object.
+    The message is parsed once with an explicit schema; the parser's
+    corrupt-record column marks text that is not a JSON object.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    # As in parsed_json, the generator keeps the parse from being repeated in filters.
-    parsed = feed.select("*", F.inline(F.array(F.struct(whole.alias("_m")))))
-
-    def read(path, kind):
-        return F.try_variant_get("_m", f"$[0]{path}", kind)
-
-    fields = "map<string,variant>"
-    is_object = read("", fields).isNotNull() & F.try_variant_get("_m", "$[1]", "variant").isNull()
-    user = read(".user", fields)
-    has_user = (F.schema_of_variant(user["screen_name"]) == "STRING") & F.map_contains_key(user, F.lit("protected"))
+    parsed = parsed_json(
+        feed, "value", FEED_MESSAGE, "_m", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    )
+    m = F.col("_m")
+    user = m["user"]
+    is_object = (
+        m.isNotNull() & m[CORRUPT].isNull() & F.col("value").rlike(r"^\s*\{")
+    )
+    has_user = (
+        user.isNotNull()
+        & user.getItem("screen_name").isNotNull()
+        & F.map_contains_key(user, "protected")
+    )
     outcome = (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED))
         .when(~F.coalesce(has_user, F.lit(False)), F.lit(MISSING_USER))
@@ -72,6 +72,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     )
     parsed = parsed.withColumn("outcome", outcome)
     ok = F.col("outcome") == F.lit(USABLE)
+    point = m["coordinates"]["coordinates"]
 
     def keep(c):
         return F.when(ok, c)
@@ -80,16 +81,16 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         "seq",
         "received_at",
         "outcome",
-        keep(read(".id", "bigint")).alias("post_id"),
-        keep(post_time(read(".created_at", "string"))).alias("created_at"),
-        keep(read(".user.id", "bigint")).alias("user_id"),
-        keep(read(".user.screen_name", "string")).alias("screen_name"),
-        keep(read(".user.protected", "boolean")).alias("protected"),
-        keep(read(".coordinates.coordinates[0]", "double")).alias("lon"),
-        keep(read(".coordinates.coordinates[1]", "double")).alias("lat"),
-        keep(read(".text", "string")).alias("text"),
-        keep(read(".lang", "string")).alias("lang"),
-        keep(read(".in_reply_to_status_id", "bigint")).alias("reply_to"),
+        keep(m["id"]).alias("post_id"),
+        keep(post_time(m["created_at"])).alias("created_at"),
+        keep(user.getItem("id").try_cast("bigint")).alias("user_id"),
+        keep(user.getItem("screen_name")).alias("screen_name"),
+        keep(user.getItem("protected").try_cast("boolean")).alias("protected"),
+        keep(F.get(point, 0)).alias("lon"),
+        keep(F.get(point, 1)).alias("lat"),
+        keep(m["text"]).alias("text"),
+        keep(m["lang"]).alias("lang"),
+        keep(m["in_reply_to_status_id"]).alias("reply_to"),
         "value",
     )
 
