@@ -9,12 +9,12 @@ labelled and set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import post_time
 from ..functions.ranking import number_rows
-from ..schemas import CORRUPT, FEED_MESSAGE
+from ..schemas import FEED_MESSAGE
 
 MALFORMED = "malformed_json"
 MISSING_USER = "missing_user"
@@ -26,16 +26,7 @@ PARSED_COLUMNS = [
 ]
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``: a row the recorder wrote twice is a whole-row copy.
-
-    Keyed on ``seq`` alone, the aggregate sorts on an 8-byte key instead of
-    hashing whole message texts, and combines copies on the map side.
-    """
-    return feed.select("seq", "received_at", "value").dropDuplicates(["seq"])
-
-
-def parsed_json(df: DataFrame, column: str, schema, alias: str, options: dict | None = None) -> DataFrame:
+def parsed_json(df: DataFrame, column: str | Column, schema, alias: str, options: dict | None = None) -> DataFrame:
     """Adds ``alias``: ``column`` parsed once with ``schema``.
 
     The parse sits in a generator node, so filters on the parsed fields stay
@@ -49,20 +40,21 @@ def parsed_json(df: DataFrame, column: str, schema, alias: str, options: dict |
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Typed post columns and an outcome label for every message row.
 
-    The message is parsed once with an explicit schema; the parser's
-    corrupt-record column marks text that is not a JSON object.
+    The message is parsed once with an explicit schema.  A field of another
+    type than expected is null and leaves the rest of the message readable.
     """
-    parsed = parsed_json(
-        feed, "value", FEED_MESSAGE, "_m", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    m = F.col("_m")
+    parsed = parsed_json(feed, F.concat(F.lit("["), "value", F.lit("]")), FEED_MESSAGE, "_m")
+    m = F.get("_m", F.lit(0))
     user = m["user"]
-    is_object = (
-        m.isNotNull() & m[CORRUPT].isNull() & F.col("value").rlike(r"^\s*\{")
-    )
+    name = user.getItem("screen_name")
+    is_object = (F.size("_m") == 1) & m.isNotNull()
+    # The map holds a number or an object as text too; only names that look like one are looked up again.
+    looks_typed = name.rlike(r"^([-0-9{\[]|true$|false$)")
+    is_text = F.when(looks_typed, F.get_json_object("value", "$.user").contains('"screen_name":"')).otherwise(F.lit(True))
     has_user = (
         user.isNotNull()
-        & user.getItem("screen_name").isNotNull()
+        & name.isNotNull()
+        & is_text
         & F.map_contains_key(user, "protected")
     )
     outcome = (
@@ -96,8 +88,13 @@ def parse_messages(feed: DataFrame) -> DataFrame:
 
 
 def parse_feed_messages(feed: DataFrame) -> DataFrame:
-    """Every distinct message as a typed row with its outcome, raw text kept."""
-    return parse_messages(distinct_messages(feed))
+    """Every distinct message as a typed row with its outcome, raw text kept.
+
+    A row the recorder wrote twice is a whole copy, so ``seq`` alone tells rows
+    apart.  Copies are dropped after the parse: only the columns that a job
+    goes on to use are shuffled, and raw text only where it is returned.
+    """
+    return parse_messages(feed.select("seq", "received_at", "value")).dropDuplicates(["seq"])
 
 
 def usable_messages(parsed: DataFrame) -> DataFrame:

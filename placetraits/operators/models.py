@@ -41,7 +41,7 @@ def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     ).withColumn("distance", F.col("_b.d")).drop("_b")
 
 
-def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100, tol: float = 1e-12) -> DataFrame:
+def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, tol: float = 1e-12) -> DataFrame:
     """k-means clusters of user vectors: (region, screen_name, cluster, distance).
 
     Spark ML gives the starting centroids; Lloyd steps then run until the
@@ -60,7 +60,7 @@ def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k_eff:
         centers.append(centers[-1])
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(points, centers)
         stats = {
             r["cluster"]: [r[c] for c in VECTOR]
@@ -76,8 +76,7 @@ def cluster_profiles(points: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
         moved = max(abs(a - b) for ca, cb in zip(new, centers) for a, b in zip(ca, cb))
         centers = new
         if not empty and moved <= tol:
-            break
-    return _assign(points, centers).select("region", "screen_name", "cluster", "distance")
+            return _assign(points, centers).select("region", "screen_name", "cluster", "distance")
 
 
 def _in_test(name: F.Column, test_share: float) -> F.Column:

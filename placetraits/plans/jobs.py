@@ -45,8 +45,9 @@ def _width(spark: SparkSession, tables_dir: str) -> int:
     return msg.seq_bucket_width(read_feed(spark, tables_dir))
 
 
-def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return col.sightings(_parsed(spark, tables_dir), _boxes(spark, tables_dir), _width(spark, tables_dir))
+def _tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public posts with each valid box that holds them, without arrival numbers."""
+    return reg.tag_points(msg.public_posts(_parsed(spark, tables_dir)), _boxes(spark, tables_dir))
 
 
 def _scanned_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def cap_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_in_several_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return col.users_in_several_regions(_sightings(spark, tables_dir))
+    return col.users_in_several_regions(_tagged_posts(spark, tables_dir))
 
 
 STAGED_COLUMNS = [
@@ -224,11 +225,11 @@ def write_roster_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.region_hourly_volume(_sightings(spark, tables_dir))
+    return fs.region_hourly_volume(_tagged_posts(spark, tables_dir))
 
 
 def top_posters_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.top_posters_per_region(_sightings(spark, tables_dir), 10)
+    return fs.top_posters_per_region(_tagged_posts(spark, tables_dir), 10)
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,11 +237,11 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.approx_distinct_users_per_region(_sightings(spark, tables_dir))
+    return fs.approx_distinct_users_per_region(_tagged_posts(spark, tables_dir))
 
 
 def region_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.region_grid_density(_sightings(spark, tables_dir), 0.01)
+    return fs.region_grid_density(_tagged_posts(spark, tables_dir), 0.01)
 
 
 def feed_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

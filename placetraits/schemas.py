@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # A post as delivered by the feed or returned by a timeline page.  ``user`` is a
 # map so that a key holding JSON null can be told apart from a missing key.
 POST_FIELDS = [
@@ -26,7 +24,8 @@ POST_FIELDS = [
         T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))]),
     ),
 ]
-FEED_MESSAGE = T.StructType(POST_FIELDS + [T.StructField(CORRUPT, T.StringType())])
+# A feed message is read as the only item of a list: text after it then counts as an error.
+FEED_MESSAGE = T.ArrayType(T.StructType(POST_FIELDS))
 TIMELINE_BODY = T.ArrayType(T.StructType(POST_FIELDS))
 
 FACET_NODE = T.StructType(

@@ -62,6 +62,34 @@ def test_outcomes_and_fields(spark):
     assert out[2]["post_id"] is None and out[2]["value"] == rows[1][1]
 
 
+def test_messages_are_labelled_by_what_they_hold(spark):
+    user = '"user":{"id":7,"screen_name":"ann","protected":false}'
+    # Messages with odd types and stray text, made up for the test.
+    cases = [
+        ('\n\t{"id":1,%s}' % user, "usable"),
+        ('{"id":"x",%s,"text":"hi"}' % user, "usable"),
+        ('{"id":1,"in_reply_to_status_id":"x",%s,"text":"hi"}' % user, "usable"),
+        ('{"id":1,"coordinates":{"coordinates":["a",2.0]},%s,"text":"hi"}' % user, "usable"),
+        ('{"id":1,"user":{"screen_name":"7","protected":false}}', "usable"),
+        ('{"id":1,"user":{"screen_name":7,"protected":false}}', "missing_user"),
+        ('{"id":1,"user":{"screen_name":{"a":1},"protected":false}}', "missing_user"),
+        ('{"id":1,"user":"x"}', "missing_user"),
+        ('{"id":1,"user":[1]}', "missing_user"),
+        ("{}", "missing_user"),
+        ('{"id":1,%s} more' % user, "malformed_json"),
+        ('{"id":1,%s},{"id":2}' % user, "malformed_json"),
+        ("null", "malformed_json"),
+        ("5", "malformed_json"),
+        (None, "malformed_json"),
+    ]
+    rows = msg.parse_feed_messages(feed(spark, [(k, text) for k, (text, _) in enumerate(cases)])).collect()
+    got = {r["seq"]: r for r in rows}
+    assert [(text, got[k]["outcome"]) for k, (text, _) in enumerate(cases)] == cases
+    assert got[1]["post_id"] is None and got[1]["text"] == "hi"
+    assert got[2]["reply_to"] is None and got[2]["post_id"] == 1
+    assert got[3]["lon"] is None and got[3]["text"] == "hi"
+
+
 def test_quarantine_and_public(spark):
     rows = [(1, post(1, protected=True)), (2, post(2)), (3, "{oops"), (4, post(4, protected=None))]
     parsed = msg.parse_feed_messages(feed(spark, rows))

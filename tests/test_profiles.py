@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from placetraits.config import TRAIT_ORDER
+from placetraits.operators import collection as col
 from placetraits.plans import jobs
 
 from .conftest import data_dir
@@ -63,7 +64,7 @@ def test_quantiles_within_rank_tolerance(spark):
 
 def test_approx_distinct_is_close_and_exact_when_small(spark):
     folder = data_dir("sf0.1")
-    sights = jobs._sightings(spark, folder)
+    sights = col.sightings(jobs._parsed(spark, folder), jobs._boxes(spark, folder))
     exact = {r["region"]: r["n"] for r in sights.groupBy("region").agg(F.countDistinct("screen_name").alias("n")).collect()}
     got = {r["region"]: r["n_users_approx"] for r in jobs.approx_distinct_users_per_region(spark, folder).collect()}
     assert got.keys() == exact.keys()

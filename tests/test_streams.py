@@ -92,7 +92,7 @@ def test_first_seen_and_caps_equal_batch(spark, replay):
     assert rows(spark.read.parquet(f"{root}/first"), cols) == rows(jobs.first_seen_users(spark, folder), cols)
     from placetraits.operators import collection as col
 
-    want = col.cap_per_region(col.first_seen_users(jobs._sightings(spark, folder)), 7)
+    want = col.cap_per_region(col.first_seen_users(col.sightings(jobs._parsed(spark, folder), jobs._boxes(spark, folder))), 7)
     cols = ["region", "screen_name", "first_seq", "rank"]
     assert rows(spark.read.parquet(f"{root}/capped"), cols) == rows(want, cols)
 
