@@ -1,5 +1,7 @@
 """Physical plans: broadcasts where sizes are checked, map-side limits, no Python."""
 
+import re
+
 import pytest
 
 from placetraits.plans import jobs
@@ -51,4 +53,17 @@ def test_scans_read_only_needed_columns(spark):
     p = plan(jobs.roster_region_sizes(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<line:string>" in p
     p = plan(jobs.timeline_coverage(spark, data_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200)" in p
+    assert re.search(r"PushedFilters: \[IsNotNull\(http_status\),.* EqualTo\(http_status,200\)", p)
+
+
+def test_raw_text_is_shuffled_only_where_it_is_returned(spark):
+    folder = data_dir("sf0.01")
+    assert "first(value" in plan(jobs.parse_feed_messages(spark, folder))
+    for job in (jobs.public_posts, jobs.tag_regions, jobs.region_hourly_volume):
+        assert "first(value" not in plan(job(spark, folder))
+
+
+def test_reports_parse_the_feed_once_and_do_not_number_it(spark):
+    for job in (jobs.region_hourly_volume, jobs.region_grid_density, jobs.users_in_several_regions):
+        p = plan(job(spark, data_dir("sf0.01")))
+        assert p.count("from_json(") == 1 and "Window" not in p
