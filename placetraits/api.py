@@ -179,8 +179,8 @@ def score_lexicon(recent: DataFrame, lexicon: DataFrame) -> DataFrame:
 def build_roster(posts: DataFrame, boxes: DataFrame, quota: int = QUOTA, policy: str = "priority", persist=None) -> DataFrame:
     """Parsed feed to roster (idx, region, screen_name) under either admission policy.
 
-    ``persist`` materialises the admitted set after each box of the priority
-    policy (for example a function writing it to shared storage and reading it
+    ``persist`` materialises the users that each box of the priority policy
+    admits (for example a function writing it to shared storage and reading it
     back); without it ``DataFrame.checkpoint`` is used.
     """
     if policy == "first_seen":

@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_BOXES, MAX_BROADCAST_ROWS, QUOTA
+from ..config import MAX_BROADCAST_ROWS, QUOTA
 from ..functions.ranking import top_n
 from .messages import DEFAULT_BUCKET_WIDTH, number_arrivals
-from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, valid_box_rows
+from .regions import MAX_LITERAL_BOXES, first_box_test, tag_points, usable_boxes, valid_box_rows
 
 
 def sightings(parsed: DataFrame, boxes: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
@@ -115,11 +115,11 @@ def roster_priority(
     """Fills boxes in the given priority order, skipping users admitted earlier.
 
     ``per_box`` is :func:`first_sighting_per_box` output, ideally stored (and
-    partitioned by priority) so each step reads one box.  ``persist`` cuts the
-    lineage of the growing admitted set after each box (for example
-    ``DataFrame.checkpoint``); the admitted set holds at most
-    ``quota * len(priorities)`` rows, so it is broadcast into the anti-join
-    when that bound is small.
+    partitioned by priority) so each step reads one box.  ``persist`` stores
+    the users that a box admits and returns them read back (for example
+    ``DataFrame.checkpoint``), so no step repeats an earlier one.  At most
+    ``quota * len(priorities)`` users are admitted; they are broadcast into
+    the anti-join when that bound is small.
     """
     admitted = None
     small = quota * max(1, len(priorities)) <= MAX_BROADCAST_ROWS
@@ -128,25 +128,23 @@ def roster_priority(
         if admitted is not None:
             names = admitted.select("screen_name")
             cand = cand.join(F.broadcast(names) if small else names, "screen_name", "left_anti")
-        take = cand.orderBy("first_seq").limit(quota).select("idx", "region", "screen_name", "priority")
-        admitted = take if admitted is None else admitted.unionByName(take)
+        take = cand.orderBy("first_seq").limit(quota).select("idx", "region", "screen_name")
         if persist is not None:
-            admitted = persist(admitted)
+            take = persist(take)
+        admitted = take if admitted is None else admitted.unionByName(take)
     if admitted is None:
         spark = per_box.sparkSession
         return spark.createDataFrame([], "idx bigint, region string, screen_name string")
-    return admitted.select("idx", "region", "screen_name")
+    return admitted
 
 
-def box_priorities(boxes: DataFrame, max_boxes: int = MAX_BROADCAST_BOXES) -> list[int]:
+def box_priorities(boxes: DataFrame) -> list[int]:
     """Priorities of the valid boxes, ascending.
 
-    The priority policy takes one step per box; past ``max_boxes`` boxes the
-    first-seen policy, a single pass, is the one to use.
+    The priority policy takes one step per box; for thousands of boxes the
+    first-seen policy, a single pass, is the faster one.
     """
-    rows = valid_box_rows(boxes, max_boxes)
-    if rows is None:
-        raise ValueError(f"more than {max_boxes} valid boxes: use the first_seen policy")
+    rows = usable_boxes(boxes).select("priority").distinct().orderBy("priority").collect()
     return [r["priority"] for r in rows]
 
 

@@ -15,8 +15,6 @@ from ..config import MAX_BROADCAST_ROWS
 from ..functions.columns import exact_ratio, tokens
 from ..functions.ranking import top_n
 
-MAX_FACETS = 10_000
-
 
 def token_counts(recent: DataFrame) -> DataFrame:
     """(screen_name, token, n): occurrences of each token in a user's recent posts."""
@@ -47,13 +45,9 @@ def score_lexicon(recent: DataFrame, lexicon: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("n") * F.col("weight")).alias("_w"))
     )
     users = counts.groupBy("screen_name").agg(F.sum("n").alias("n_tokens"))
-    # Every user gets a row per facet of the lexicon.  The facet list is read
-    # once (its size checked) and expanded per user as a literal array.
-    names = [r["facet"] for r in terms.select("facet").distinct().limit(MAX_FACETS + 1).collect()]
-    if len(names) > MAX_FACETS:
-        raise ValueError(f"lexicon names more than {MAX_FACETS} facets")
-    facet_array = F.array(*[F.lit(f) for f in sorted(names)]) if names else F.array().cast("array<string>")
-    grid = users.select("screen_name", "n_tokens", F.explode(facet_array).alias("facet"))
+    # Every user gets a row per facet of the lexicon.
+    facets = terms.agg(F.collect_set("facet")).scalar()
+    grid = users.withColumn("facet", facets).withColumn("facet", F.explode("facet"))
     scored = grid.join(matched, ["screen_name", "facet"], "left")
     return scored.select(
         "screen_name",

@@ -7,6 +7,8 @@ and a region whose users all failed has no rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,6 @@ from ..config import TRAIT_ORDER
 from ..functions.columns import exact_ratio
 from .scoring import extract_facets, score_status, replies_used
 
-MAX_LITERAL_REGIONS = 1000
-
 
 def scored_users(responses: DataFrame) -> DataFrame:
     """screen_name, status and trait list of every user with a scoring reply."""
@@ -140,22 +140,18 @@ def nearest_of(cols: list[str], points: list[tuple[object, list[float]]]) -> F.C
 def user_region_affinity(vectors: DataFrame, wide: DataFrame) -> DataFrame:
     """For each user, the region whose mean profile lies nearest to theirs.
 
-    Region profiles are one row per region; they are read once (their number
-    checked) and compared with each user as literal expressions, so no join
-    pairs users with regions.
+    Region profiles are one row per region; all of them stand beside each user
+    as one array, so no join pairs users with regions.  Ties go to the region
+    that sorts first; without any full region profile there are no rows.
     """
     cols = [t.lower() for t in TRAIT_ORDER]
-    full = wide
-    for c in cols:
-        full = full.filter(F.col(c).isNotNull())
-    rows = full.select("region", *cols).limit(MAX_LITERAL_REGIONS + 1).collect()
-    if len(rows) > MAX_LITERAL_REGIONS:
-        raise ValueError(f"more than {MAX_LITERAL_REGIONS} region profiles to compare")
-    spark = vectors.sparkSession
-    if not rows:
-        return spark.createDataFrame([], "region string, screen_name string, nearest string, distance double, same boolean")
-    points = [(r["region"], [r[c] for c in cols]) for r in rows]
-    best = vectors.withColumn("_b", nearest_of(cols, points))
+    regions = wide.dropna(subset=cols).agg(F.collect_list(F.struct("region", *cols))).scalar()
+
+    def distance(r):
+        return F.sqrt(reduce(add, [(F.col(c) - r[c]) * (F.col(c) - r[c]) for c in cols]))
+
+    near = F.array_min(F.transform("_regions", lambda r: F.struct(distance(r).alias("d"), r["region"].alias("k"))))
+    best = vectors.withColumn("_regions", regions).withColumn("_b", near).filter("_b is not null")
     return best.select(
         "region",
         "screen_name",
@@ -165,8 +161,6 @@ def user_region_affinity(vectors: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
-
-
 def trait_correlations(vectors: DataFrame) -> DataFrame:
     """Per region, the Pearson correlation of each pair of trait values over its users.
 

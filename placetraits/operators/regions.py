@@ -54,6 +54,15 @@ def _inside(points: DataFrame, boxes: DataFrame):
     )
 
 
+def _boxes_in_cells(valid: DataFrame, g: float) -> DataFrame:
+    """Each box once per grid cell of ``g`` degrees (``_cx``, ``_cy``) that it touches."""
+
+    def cells(low: str, high: str) -> F.Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / g), F.floor(F.col(high) / g)))
+
+    return valid.select("*", cells("west", "east").alias("_cx")).select("*", cells("south", "north").alias("_cy"))
+
+
 def tag_points(
     points: DataFrame,
     boxes: DataFrame,
@@ -73,13 +82,7 @@ def tag_points(
         b = F.broadcast(points.sparkSession.createDataFrame(rows, valid.schema))
         return pts.join(b, _inside(pts, b), "inner").drop("west", "south", "east", "north")
     g = float(cell_degrees)
-    cells = valid.select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("west") / g), F.floor(F.col("east") / g))).alias("_cx"),
-    ).select(
-        "*",
-        F.explode(F.sequence(F.floor(F.col("south") / g), F.floor(F.col("north") / g))).alias("_cy"),
-    )
+    cells = _boxes_in_cells(valid, g)
     keyed = pts.withColumn("_cx", F.floor(F.col("lon") / g)).withColumn("_cy", F.floor(F.col("lat") / g))
     joined = keyed.join(cells, ["_cx", "_cy"]).filter(
         F.col("lon").between(F.col("west"), F.col("east"))
@@ -94,20 +97,27 @@ def tag_regions(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
     return tag_points(usable, boxes)
 
 
-def flag_in_any_box(points: DataFrame, boxes: DataFrame, key: str = "seq") -> DataFrame:
+def flag_in_any_box(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Adds ``in_box``: the point lies in at least one valid box (null point: false).
 
     With up to ``MAX_LITERAL_BOXES`` valid boxes the test is an inlined
-    expression, so the rows are read once and nothing is joined.  With more,
-    the tagged keys (``key`` must identify a point row) are joined back.
+    expression and nothing is joined.  With more, each row meets the one row of
+    its grid cell, which lists the boxes there.  Rows keep their number either
+    way, so ``points`` may be a stream.
     """
     rows = valid_box_rows(boxes, MAX_LITERAL_BOXES)
     if rows is not None:
         return points.withColumn("in_box", in_box_test(rows))
-    tagged = tag_points(points.select(key, "lon", "lat"), boxes).select(key).distinct()
-    return points.join(tagged.withColumn("in_box", F.lit(True)), key, "left").withColumn(
-        "in_box", F.coalesce(F.col("in_box"), F.lit(False))
+    near = _boxes_in_cells(usable_boxes(boxes), 1.0).groupBy("_cx", "_cy").agg(
+        F.collect_list(F.struct("west", "south", "east", "north")).alias("_near")
     )
+    keyed = points.withColumns({"_cx": F.floor("lon"), "_cy": F.floor("lat")})
+
+    def holds(b):
+        return F.col("lon").between(b["west"], b["east"]) & F.col("lat").between(b["south"], b["north"])
+
+    flagged = keyed.join(near, ["_cx", "_cy"], "left").withColumn("in_box", F.coalesce(F.exists("_near", holds), F.lit(False)))
+    return flagged.drop("_cx", "_cy", "_near")
 
 
 def box_overlaps(boxes: DataFrame) -> DataFrame:
@@ -162,28 +172,3 @@ def in_box_test(rows) -> F.Column:
     for r in rows:
         test = _inside_literal(r) if test is None else test | _inside_literal(r)
     return F.lit(False) if test is None else F.coalesce(test, F.lit(False))
-
-
-def _literal_rows(boxes: DataFrame, max_boxes: int):
-    rows = valid_box_rows(boxes, max_boxes)
-    if rows is None:
-        raise ValueError(f"more than {max_boxes} valid boxes to inline")
-    return rows
-
-
-def first_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
-    """Priority of the lowest-priority valid box holding the row's point, or null.
-
-    The boxes are read once (their number checked) and inlined, so each row is
-    tested without a join and keeps a single row.
-    """
-    return first_box_test(_literal_rows(boxes, max_boxes))
-
-
-def in_any_box_expr(boxes: DataFrame, max_boxes: int = MAX_LITERAL_BOXES) -> F.Column:
-    """Column test "the row's point lies in a valid box", with the boxes inlined.
-
-    For streams, where a flag cannot be joined back per message.  The valid
-    boxes are read once and their number is checked.
-    """
-    return in_box_test(_literal_rows(boxes, max_boxes))

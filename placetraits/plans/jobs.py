@@ -11,6 +11,8 @@ DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ..operators import roster as ros
 from ..operators import scoring as sc
 from ..operators import timelines as tl
 from ..operators import users as us
+from ..operators.model_scoring import WritingStyleModel, score_with
 from ..sources import sinks
 from ..sources.tables import read_feed, read_table
 
@@ -66,8 +69,17 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.parse_timeline_pages(_pages(spark, tables_dir))
 
 
-def _recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.recent_posts(_posts(spark, tables_dir), PAGE_SIZE, PAGES)
+def _only(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``users``, by screen name."""
+    return rows.join(users.select("screen_name").distinct(), "screen_name", "left_semi").select(rows.columns)
+
+
+def _recent(spark: SparkSession, tables_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Newest posts of everyone, or of ``users`` only; pages of others are then never parsed."""
+    pages = _pages(spark, tables_dir)
+    if users is not None:
+        pages = _only(pages, users)
+    return tl.recent_posts(tl.parse_timeline_pages(pages), PAGE_SIZE, PAGES)
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,14 +419,15 @@ def score_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = job_dir(spark, tables_dir, "score_next_batch")
     roster = _clean_roster(spark, tables_dir)
-    posts = _posts(spark, tables_dir)
-    statuses = us.user_profiles(
-        roster, _pages(spark, tables_dir), posts, tl.recent_posts(posts, PAGE_SIZE, PAGES), _responses(spark, tables_dir)
-    )
     log = f"{work}/attempts_log"
     attempts = _attempts(spark, tables_dir)
     if sinks.path_exists(spark, log):
         attempts = attempts.unionByName(spark.read.parquet(log).select(attempts.columns))
+    users = sinks.write_table(att.next_batch(roster, attempts, BATCH_SIZE), f"{work}/users")
+    pages = _only(_pages(spark, tables_dir), users)
+    posts = tl.parse_timeline_pages(pages)
+    recent = tl.recent_posts(posts, PAGE_SIZE, PAGES)
+    statuses = us.user_profiles(users, pages, posts, recent, _only(_responses(spark, tables_dir), users))
     batch = sinks.write_table(att.score_next_batch(roster, attempts, statuses, BATCH_SIZE), f"{work}/batch")
     sinks.upsert_partitions(att.as_log_rows(batch), log, ["region", "batch_no"])
     return batch
@@ -426,6 +439,12 @@ def _write_records(profiles: DataFrame, folder: str) -> None:
     sinks.write_single_json(prof.region_profile_records(profiles), folder)
 
 
+def _scoring_statuses(batched: DataFrame, responses: DataFrame) -> DataFrame:
+    return batched.join(sc.score_lookup_status(responses), "screen_name", "left").select(
+        "region", "screen_name", "idx", "batch_no", F.coalesce("status", F.lit("not_scored")).alias("status")
+    )
+
+
 def region_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: mean of each selected facet over each region's batched, scored users.
 
@@ -437,10 +456,7 @@ def region_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_table(ros.roster_line_errors(scanned), f"{work}/rejected_lines")
     batched = ros.assign_batches(ros.clean_roster(scanned), BATCH_SIZE, MAX_BATCHES)
     responses = _responses(spark, tables_dir)
-    statuses = batched.join(sc.score_lookup_status(responses), "screen_name", "left").select(
-        "region", "screen_name", "idx", "batch_no", F.coalesce("status", F.lit("not_scored")).alias("status")
-    )
-    sinks.write_table(statuses, f"{work}/statuses")
+    sinks.write_table(_scoring_statuses(batched, responses), f"{work}/statuses")
     profiles = sinks.write_table(prof.region_profiles(prof.profile_values(batched, responses)), f"{work}/profiles")
     _write_records(profiles, f"{work}/records")
     return profiles
@@ -466,7 +482,7 @@ def region_profiles_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region profiles from the offline lexicon scorer; records into one file."""
     work = job_dir(spark, tables_dir, "region_profiles_lexicon")
     batched = _batched(spark, tables_dir)
-    scores = lex.score_lexicon(_recent(spark, tables_dir), _lexicon(spark, tables_dir))
+    scores = lex.score_lexicon(_recent(spark, tables_dir, batched), _lexicon(spark, tables_dir))
     values = batched.select("region", "screen_name").join(
         scores.select("screen_name", "facet", F.col("score").alias("percentage")), "screen_name"
     )
@@ -535,7 +551,8 @@ def region_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lex.region_top_words(_batched(spark, tables_dir), _recent(spark, tables_dir), 20)
+    batched = _batched(spark, tables_dir)
+    return lex.region_top_words(batched, _recent(spark, tables_dir, batched), 20)
 
 
 # ---------------------------------------------------------------- models
@@ -565,8 +582,6 @@ def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The replies are stored before they are read again, since a retried task
     would run the model a second time.
     """
-    from ..operators.model_scoring import score_with
-
     work = job_dir(spark, tables_dir, "score_with_model")
     bundles = tl.bundle_content(tl.content_item_rows(_recent(spark, tables_dir), config.SOURCE_ID))
     replies = sinks.write_table(score_with(bundles), f"{work}/replies")
@@ -576,6 +591,26 @@ def score_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("screen_name", "status", "http_status", "n_items", "body")
 
 
+def region_profiles_from_model(
+    spark: SparkSession, tables_dir: str, model: Callable[[], object] = WritingStyleModel
+) -> DataFrame:
+    """Region profiles from the caller's own model instead of recorded replies.
+
+    ``model()`` is built on the executors; its ``score(items)`` returns a score
+    tree.  Users whose reply failed stay out of the means; every batched user's
+    status is written beside the profiles (``not_scored``: no posts to score),
+    and one record per region goes into a single JSON file.
+    """
+    work = job_dir(spark, tables_dir, "region_profiles_from_model")
+    batched = sinks.write_table(_batched(spark, tables_dir), f"{work}/users")
+    bundles = tl.bundle_content(tl.content_item_rows(_recent(spark, tables_dir, batched), config.SOURCE_ID))
+    replies = sinks.write_table(score_with(bundles, model), f"{work}/replies")
+    sinks.write_table(_scoring_statuses(batched, replies), f"{work}/statuses")
+    profiles = sinks.write_table(prof.region_profiles(prof.profile_values(batched, replies)), f"{work}/profiles")
+    _write_records(profiles, f"{work}/records")
+    return profiles
+
+
 # ---------------------------------------------------------------- reports
 
 STATUSES = ["ok", "not_found", "rate_limited", "error", "empty", "not_fetched", "not_scored"]

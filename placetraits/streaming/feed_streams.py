@@ -31,7 +31,7 @@ from ..config import QUOTA
 from ..functions.columns import utc_day, utc_hour
 from ..functions.ranking import number_rows
 from ..operators.messages import MALFORMED, MISSING_USER, USABLE, parse_messages, quarantine_bad_messages
-from ..operators.regions import in_any_box_expr, tag_points
+from ..operators.regions import flag_in_any_box, tag_points
 from ..schemas import FEED_TABLE
 from ..session import ship_package
 from ..sources.sinks import path_exists, upsert_partitions
@@ -305,10 +305,10 @@ def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str,
 
 def stream_feed_quality(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Running daily counts of message outcomes, each distinct message once."""
-    parsed = parse_messages(distinct_stream(feed))
+    parsed = flag_in_any_box(parse_messages(distinct_stream(feed)), boxes)
     usable = F.col("outcome") == USABLE
     has_point = usable & F.col("lon").isNotNull() & F.col("lat").isNotNull()
-    in_box = in_any_box_expr(boxes)
+    in_box = F.col("in_box")
 
     def n(cond):
         return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_BOXES, QUOTA
-from ..operators.regions import tag_points, usable_boxes, valid_box_rows
+from ..config import QUOTA
+from ..operators.regions import tag_points, usable_boxes
 from ..operators.roster import roster_lines
 from ..sources.sinks import path_exists
 from .feed_streams import _run, read_arrivals_stream
@@ -48,10 +48,7 @@ def collect_roster_stream(
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Runs one admission query per valid box in priority order; returns the roster."""
-    valid = valid_box_rows(boxes, MAX_BROADCAST_BOXES)
-    if valid is None:
-        raise ValueError(f"more than {MAX_BROADCAST_BOXES} valid boxes: one query per box is too many")
-    for box in valid:
+    for box in usable_boxes(boxes).select("priority", "region").orderBy("priority").collect():
         p, region = box["priority"], box["region"]
         one = usable_boxes(boxes).filter(F.col("priority") == F.lit(p))
         public = read_arrivals_stream(spark, arrivals_folder).filter(F.col("protected") == F.lit(False))

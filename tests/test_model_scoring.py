@@ -1,7 +1,9 @@
 """The model scorer runs the caller's model per user and its replies parse like service replies."""
 
 import json
+from collections import Counter
 
+from placetraits.config import TRAIT_ORDER
 from placetraits.operators import model_scoring as ms
 from placetraits.operators import scoring as sc
 from placetraits.plans import jobs
@@ -36,3 +38,20 @@ def test_replies_feed_the_facet_extraction_and_errors_become_500(spark):
     failed = ms.score_with(bundles, Broken).collect()
     assert {r["http_status"] for r in failed} == {500}
     assert {r["status"] for r in sc.score_lookup_status(ms.score_with(bundles, Broken)).collect()} == {"error"}
+
+
+class Constant:
+    """Gives everyone the same percentages."""
+
+    def score(self, items):
+        return ms.score_tree({t: [(f"{t} {k}", (k + 1) / 8) for k in range(6)] for t in TRAIT_ORDER})
+
+
+def test_region_means_of_a_constant_model_are_its_percentages(spark):
+    folder = data_dir("sf0.001")
+    profiles = jobs.region_profiles_from_model(spark, folder, Constant).collect()
+    assert profiles and all(abs(r["mean"] - int(r["facet"].split()[1]) / 8 - 1 / 8) < 1e-12 for r in profiles)
+    scored = {r["screen_name"] for r in jobs.scoring_requests(spark, folder).select("screen_name").collect()}
+    users = Counter(r["region"] for r in jobs.assign_batches(spark, folder).collect() if r["screen_name"] in scored)
+    assert {r["region"]: r["n_users"] for r in profiles} == users and len(profiles) == 5 * len(users)
+    assert jobs.region_profiles_from_model(spark, folder, Broken).count() == 0

@@ -129,4 +129,3 @@ def test_lexicon_scores_match_brute_force(spark):
     assert got.keys() == want.keys()
     for k, (n, s) in want.items():
         assert got[k][0] == n and abs(got[k][1] - s) < 1e-12
-    assert lex.MAX_FACETS >= len(facets)
