@@ -33,11 +33,11 @@ def template_token(token: Column) -> Column:
     return F.when(first == " ", "<name>").when(first.between("0", "9"), "<number>").when(token.isin(*UNITS), "<unit>").otherwise(F.lower(token))
 
 
-def _windows(width: int, step: int) -> Column:
-    """(at, window) for the hashed windows of the column ``template`` that start at every ``step``-th token."""
+def _windows(width: int) -> Column:
+    """(at, window) for every hashed window of the column ``template``."""
     template = F.col("template")  # a column, or every window would find the tokens again
     last = F.size(template) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(template, at + 1, F.lit(width))).alias("window")))
 
 
@@ -49,9 +49,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a text of ``docs`` and an item of ``benchmark`` (item_id, text) that it holds.
 
     Returns ``text_hash`` (``xxhash64`` of the text), ``item_id`` and ``share``,
-    the part of the item found in place.  Every window of an item is looked up,
-    but only every w-th window of a document: a passage of 2w - 1 tokens holds
-    one of these whole.  The width w is half the shortest item, 8 at most.  Items
+    the part of the item found in place.  Every window of a document is looked up
+    among those of the items, so w unchanged tokens in a row are enough wherever
+    they stand.  The width w is half the shortest item, 8 at most.  Items
     under 9 tokens say too little and are left out, as are null and empty texts.
     Equal texts count once, equal items each.
     """
@@ -60,13 +60,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = work.store(items, "items")
     shortest = items.agg(F.min(F.size("item"))).first()[0] or 2 * WINDOW + 1
     width = min(WINDOW, (shortest - 1) // 2)  # a word at either end may read differently beside other text
-    in_items = items.select("item_id", F.transform("item", template_token).alias("template")).select("item_id", F.inline(_windows(width, 1))).select(
+    in_items = items.select("item_id", F.transform("item", template_token).alias("template")).select("item_id", F.inline(_windows(width))).select(
         "item_id", F.col("at").alias("item_at"), "window"
     )
     in_items = broadcast_if_small(work.store(in_items, "windows"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter("text is not null")
     templates = texts.select("text_hash", F.transform(tokens(F.col("text")), template_token).alias("template"))
-    in_docs = templates.select("text_hash", F.inline(_windows(width, width)))
+    in_docs = templates.select("text_hash", F.inline(_windows(width)))
     placed = in_docs.join(in_items, "window").select("text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     placed = work.store(placed, "placed")
 

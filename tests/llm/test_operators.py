@@ -124,6 +124,15 @@ def test_reused_question_templates(spark, none):
     assert decontamination.leaked_items(none, items).count() == 0
 
 
+def test_changed_items_are_found_wherever_they_stand(spark):
+    """One word in the middle of a made-up question is another; 8 tokens before it are unchanged."""
+    asked = "which of these seven old bridges over our river was built first by hand from grey stone and oak"
+    items = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    changed = asked.replace("river", "harbour")
+    docs = spark.createDataFrame([(n, "so " * n + changed) for n in range(9)], SCHEMA)
+    assert {r.doc_id for r in decontamination.leaked_items(docs, items).collect()} == set(range(9))
+
+
 def test_ordinal_regression_orders_grades():
     rng = np.random.default_rng(1)
     rows = [[k for k in range(6) if rng.random() < 0.4] for _ in range(1500)]
