@@ -30,6 +30,8 @@ GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя",
 ACCENTS = ("áàâäãåéèêëíìîïóòôöõúùûüçñ", "aaaaaaeeeeiiiiooooouuuucn")
 
 _TITLE = "|".join((*MALE_TITLES, *FEMALE_TITLES))
+#: What stands before a secret, in any case.
+_LABEL = "(?i:password|passwd|secret|token|api_key)"
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -38,11 +40,11 @@ PATTERNS = {
     "card": r"\b\d{4}(?:[ -]?\d{4}){3}\b|\b3\d{3}[ -]?\d{6}[ -]?\d{5}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)*(?!\p{{L}})",
-    "secret": r"\bAKIA[A-Z0-9]{16}\b|(?<=(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)[\p{L}\p{N}+/_-]{8,}",
+    "secret": rf"\bAKIA[A-Z0-9]{{16}}\b|(?<={_LABEL} ?[=:] ?[\"']?)[\p{{L}}\p{{N}}+/_-]{{8,}}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every match holds one of these, and most texts hold none.
-HINT = rf"[@\d]|(?:{_TITLE})\.? \p{{Lu}}|(?:password|passwd|secret|token|api_key) ?[=:]"
+HINT = rf"[@\d]|(?:{_TITLE})\.? \p{{Lu}}|{_LABEL} ?[=:]"
 #: Written with or without spaces and dashes, these are the same value.
 SPACED = ("phone", "social", "card", "iban")
 

@@ -98,6 +98,13 @@ def test_surrogates(spark, none):
     assert surrogates.replace_personal_data(none, "key").count() == 0
 
 
+def test_secrets_after_words_in_any_case(spark):
+    """The secrets are made up; they hold no digit, so that only the word before them tells."""
+    rows = [(k, f"{word}abcdEFGHijkl rest") for k, word in enumerate(['TOKEN = "', "Password: ", "API_KEY=", "secret="])]
+    for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect():
+        assert r.n_replaced == 1 and "abcdEFGHijkl" not in r.text and r.text.endswith(" rest")
+
+
 def test_similar_documents_as_by_brute_force(docs, texts, none):
     sets = [frozenset(zip(*(w[k:] for k in range(5)))) if len(w) >= 5 else frozenset([tuple(w)]) for w in (t.lower().split() for _, t in texts)]
     links = Counter()
