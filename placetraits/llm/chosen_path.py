@@ -113,7 +113,7 @@ def linked_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 
 
 def _described(docs: DataFrame, runs: int) -> DataFrame:
-    """Each document's set: a number for it, its sketch, paths and shingles."""
+    """Each document's set: a number for it, its sketch, paths and shingles; and a hash of the text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 33
@@ -131,13 +131,14 @@ def _described(docs: DataFrame, runs: int) -> DataFrame:
                         pa.array([s.tobytes() for s in sketches], pa.binary()),
                         pa.array([list(p) for p in passed], pa.list_(pa.list_(pa.int64()))),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
+                        part.column(2),
                     ],
-                    names=["doc_id", "row", "set_id", "sketch", "paths", "shingles"],
+                    names=["doc_id", "row", "set_id", "sketch", "paths", "shingles", "text_hash"],
                 )
                 row += len(part)
 
-    schema = "doc_id long, row long, set_id long, sketch binary, paths array<array<long>>, shingles binary"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = "doc_id long, row long, set_id long, sketch binary, paths array<array<long>>, shingles binary, text_hash long"
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(describe, schema)
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,22 +184,9 @@ def _compare_exactly(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"set_id": ids, "first": ids[local_components(linked)], "n_links": linked @ frame["copies"].to_numpy()})
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """The class of near-duplicates of every document of ``docs`` (doc_id, text), and its number of links.
-
-    Two documents are linked if their sets of five-word shingles have a Jaccard
-    index of 0.8 or more.  Linked documents, and those linked with them in turn,
-    form a class.  Returns one row per row of ``docs``: ``doc_id``; ``class_id``,
-    the least ``doc_id`` of the class; ``n_links``, the number of other documents
-    it is linked with, copies included.
-
-    Texts without words are copies of each other.  Copies are compared once, so
-    their number does not matter.  A large group is compared in blocks, and no
-    task or row holds its pairs.  Other columns are ignored.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    work = Workspace(spark, "similar")
+def _classes(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The described rows of ``docs``, and for each set its ``component``, copies and links."""
+    ship_package(docs.sparkSession)
     runs = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**DEPTH))
     rows = work.store(_described(docs, runs), "documents")
     counted = rows.groupBy("set_id").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"))
@@ -221,6 +209,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = components(compared.select(F.col("first").alias("a"), F.col("set_id").alias("b")), f"{work.folder}/classes").toDF("set_id", "component")
     links = compared.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     classed = counted.join(classes, "set_id", "left").join(links, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return rows, classed
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """The class of near-duplicates of every document of ``docs`` (doc_id, text), and its number of links.
+
+    Two documents are linked if their sets of five-word shingles have a Jaccard
+    index of 0.8 or more.  Linked documents, and those linked with them in turn,
+    form a class.  Returns one row per row of ``docs``: ``doc_id``; ``class_id``,
+    the least ``doc_id`` of the class; ``n_links``, the number of other documents
+    it is linked with, copies included.
+
+    Texts without words are copies of each other.  Copies are compared once, so
+    their number does not matter.  A large group is compared in blocks, and no
+    task or row holds its pairs.  Other columns are ignored.
+    """
+    rows, classed = _classes(docs, Workspace(docs.sparkSession, "similar"))
     named = classed.groupBy("component").agg(F.min("first_doc").alias("class_id"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     labels = classed.join(named, "component").select("set_id", "class_id", n_links.alias("n_links"))
@@ -230,10 +235,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near-duplicates, the one with the least ``doc_id``.
 
-    All columns stay.  Rows that share a ``doc_id`` are told apart by their text,
+    A null ``doc_id`` comes last.  All columns stay.  Rows that share a ``doc_id`` are told apart by their text,
     and among equal rows one stays.
     """
-    similar = similar_documents(docs)
-    keep = similar.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
-    return kept
+    work = Workspace(docs.sparkSession, "similar")
+    rows, classed = _classes(docs, work)
+    told_apart = rows.groupBy("set_id", "doc_id", "text_hash").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "repeated")).alias("row")
+    of_sets = told_apart.groupBy("set_id").agg(least).join(classed.select("set_id", "component"), "set_id")
+    keep = work.store(of_sets.groupBy("component").agg(F.min("row").alias("row")).select("row.*"), "kept")
+    keep = keep.select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "text_hash", "repeated")))
+    kept = docs.join(keep, (F.xxhash64(docs["text"]) == F.col("__text_hash")) & docs["doc_id"].eqNullSafe(F.col("__doc_id")))
+    once = kept.filter("__repeated").dropDuplicates(["__doc_id", "__text_hash"])
+    return kept.filter("not __repeated").union(once).select(docs.columns)

@@ -120,6 +120,17 @@ def test_similar_documents_as_by_brute_force(docs, texts, none):
     assert chosen_path.similar_documents(none).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark, none):
+    long = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, long), (1, long), (1, long + " end"), (1, "other text"), (2, long), (None, "alone"), (None, "alone"), (None, long), (None, "second one"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("component", F.lit("clash"))
+    kept = chosen_path.one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, "long" if r.text and r.text.startswith(long) else r.text) for r in kept.collect()]
+    assert Counter(found) == Counter([(1, "long"), (1, "other text"), (None, "alone"), (None, "second one"), (3, None)])
+    assert chosen_path.one_of_each_class(none).count() == 0
+
+
 def test_reused_question_templates(spark, none):
     asked = "A train leaves Rome at 5 km per hour and reaches Berlin after 5 hours of travel through the green fields of the north"
     items = spark.createDataFrame([(7, asked), (8, None), (9, "too short")], "item_id long, text string")
