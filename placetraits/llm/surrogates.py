@@ -32,14 +32,24 @@ ACCENTS = ("áàâäãåéèêëíìîïóòôöõúùûüçñ", "aaaaaaeeeeiiii
 _TITLE = "|".join((*MALE_TITLES, *FEMALE_TITLES))
 #: What stands before a secret, in any case.
 _LABEL = "(?i:password|passwd|secret|token|api_key)"
+#: Smith, McDonald, O'Brien; initials may stand before it.
+_NAME = r"(?:\p{Lu}\.[ -]?)*\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:['’]?\p{Lu}\p{Ll}+)*"
+_INITIALS = r"^(?:\p{L}\.-?)+$"
+#: With a country code of 1, with another one, and two ways without.
+_PHONES = (
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}\b",
+    r"\+\d{1,3}[ .-]?(?:\(0\) ?)?(?:\(\d{1,4}\)|\d{1,4})(?:(?:[ .-]?\d{2,4}){3,4}|(?:[ .-]?\d{3,4}){2})\b",
+    r"(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
+    r"(?<![\d.])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4})\b",
+)
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[.-]\d{4}\b",
+    "phone": "|".join(_PHONES),
     "social": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){3}\b|\b3\d{3}[ -]?\d{6}[ -]?\d{5}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)*(?!\p{{L}})",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? {_NAME}(?:[ -]{_NAME})*(?!\p{{L}})",
     "secret": rf"\bAKIA[A-Z0-9]{{16}}\b|(?<={_LABEL} ?[=:] ?[\"']?)[\p{{L}}\p{{N}}+/_-]{{8,}}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -86,7 +96,7 @@ def _checked(number: Column) -> Column:
 
 
 def _person(name: Column, seed_of: Column, attempt: int) -> Column:
-    """Title kept; given name of the title's gender and the name's script; other names letter by letter.
+    """Title kept; given name of the title's gender and the name's script; initials and other names letter by letter.
 
     Each name is drawn on its own, so a surname stays the same beside other given names.
     """
@@ -101,7 +111,8 @@ def _person(name: Column, seed_of: Column, attempt: int) -> Column:
     def drawn(word: Column, at: Column) -> Column:
         seed = F.sha2(F.concat(seed_of, word), 256)
         longer = _redrawn(F.concat(word, F.lit("an" * (attempt // 4))), seed)
-        return F.when(at == 0, word).when((at == 1) & (F.size(words) > 2), F.get(names, _draw(seed, F.lit(0), F.size(names)))).otherwise(longer)
+        given_name = F.get(names, _draw(seed, F.lit(0), F.size(names)))
+        return F.when(at == 0, word).when(word.rlike(_INITIALS), _redrawn(word, seed)).when((at == 1) & (F.size(words) > 2), given_name).otherwise(longer)
 
     return F.array_join(F.transform(words, drawn), " ")
 
@@ -137,8 +148,15 @@ def _written(kind: Column, value: Column, drawn: Column) -> Column:
         own = F.when(c != F.lower(c), F.upper(own)).otherwise(own)
         return F.when(spaced & c.rlike(r"[^\p{L}\p{N}]"), c).otherwise(own)
 
-    title = F.split_part(value, F.lit(" "), F.lit(1))
-    named = F.concat(title, F.lit(" "), F.initcap(F.substr(drawn, F.length(title) + 2)))
+    def name(word: Column, at: Column) -> Column:
+        """Capitals stand where the own name has them; a given name from the list has one."""
+        own = F.get(words, at)
+        listed = (at == 1) & (F.size(words) > 2) & ~own.rlike(_INITIALS)
+        cased = F.transform(F.split(word, ""), lambda c, k: F.when(F.substr(own, k + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(c)).otherwise(c))
+        return F.when(at == 0, own).when(listed, F.initcap(word)).otherwise(F.array_join(cased, ""))
+
+    words = F.split(value, " ")
+    named = F.array_join(F.transform(F.split(drawn, " "), name), " ")
     in_form = F.array_join(F.transform(F.split(value, ""), char), "")
     return F.when(kind == "ip", drawn).when(kind == "person", named).otherwise(in_form)
 

@@ -1,6 +1,7 @@
 """The training-data operators against brute force and round trips, with odd rows among the input."""
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,23 @@ def test_secrets_after_words_in_any_case(spark):
         assert r.n_replaced == 1 and "abcdEFGHijkl" not in r.text and r.text.endswith(" rest")
 
 
+PHONES = ["+33 1 23 45 67 89", "555 123 4567", "+49 171 234 56 78", "+44 20 7946 0958", "+33 (0)1 23 45 67 89", "01 23 45 67 89", "+1 625 555 7196"]
+NAMES = ["Mr. McDonald", "Mrs. O'Brien", "Mr. J. Smith", "Mr. John F. Kennedy", "Ms. Smith-Jones"]
+
+
+def test_forms_of_phone_numbers_and_names(spark):
+    """All numbers and names are made up or common examples."""
+    values = PHONES + NAMES
+    rows = [(k, f"so {value}'s 24 hours") for k, value in enumerate(values)]
+    for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect():
+        own, new = values[r.doc_id], r.text.removeprefix("so ").removesuffix("'s 24 hours")
+        assert r.n_replaced == 1 and new != own and (own in PHONES or own.split()[-1] not in new), (own, r.text)
+        if "John" in own:  # a given name from the list may have another length
+            own, new = own.replace("John ", ""), new.replace(new.split()[1] + " ", "", 1)
+        form = lambda text: re.sub(r"[A-Z]", "A", re.sub(r"[a-z]", "a", re.sub(r"\d", "0", text)))
+        assert form(new) == form(own), (own, new)
+
+
 def test_similar_documents_as_by_brute_force(docs, texts, none):
     sets = [frozenset(zip(*(w[k:] for k in range(5)))) if len(w) >= 5 else frozenset([tuple(w)]) for w in (t.lower().split() for _, t in texts)]
     links = Counter()
