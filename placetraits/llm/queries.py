@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .chosen_path import similar_documents
 from .decontamination import leaked_items
+from .divergence import source_divergence
+from .filter_audit import audit_filters
 from .packing import pack_documents
+from .pieces import encode_and_decode
 from .repeats import remove_repeats
 from .sharding import rendezvous_shard, shard_records
 from .surrogates import replace_personal_data
@@ -74,3 +77,24 @@ def remove_corpus_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", span_bytes.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def audit_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and which words mark them."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def encode_corpus_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of all documents and the texts decoded from them, as counts and digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_and_decode(read_table(spark, tables_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def audit_corpus_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from all documents, in each of the 120 orders."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
