@@ -20,6 +20,7 @@ from .. import config
 from ..config import BATCH_SIZE, LITERAL_DENOMINATOR, MAX_BATCHES, PAGE_SIZE, PAGES, QUOTA, job_dir
 from ..operators import attempts as att
 from ..operators import collection as col
+from ..operators import differences as diff
 from ..operators import feed_stats as fs
 from ..operators import lexicon as lex
 from ..operators import messages as msg
@@ -511,6 +512,18 @@ def compare_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.compare_regions(prof.region_profiles(_values(spark, tables_dir)))
 
 
+def region_difference_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the profiles of two regions differ by more than chance, for all pairs of regions."""
+    return diff.region_difference_test(_points(spark, tables_dir))
+
+
+def compare_regions_within_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between regions among users who write in the same language, beside the plain ones."""
+    users = _batched(spark, tables_dir)
+    values = prof.profile_values(users, _responses(spark, tables_dir))
+    return diff.compare_regions_within_language(values, diff.user_languages(_recent(spark, tables_dir, users)))
+
+
 def approx_facet_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.approx_facet_quantiles(_values(spark, tables_dir))
 

@@ -539,6 +539,17 @@ SELECT a.region AS region_a, b.region AS region_b, count(*) AS n_facets,
   map_from_entries(list(struct_pack(k := a.facet, v := a.mean - b.mean))) AS diffs
 FROM prof a JOIN prof b ON a.facet = b.facet AND a.region < b.region GROUP BY ALL""")
 
+COMPARE_REGIONS_WITHIN_LANGUAGE_SQL = _q(_ROSTER, _TIMELINES, _SCORES, _VALUES, _PROFILES, body="""
+, langs AS (
+  SELECT screen_name, lang FROM (SELECT screen_name, lang, count(*) AS n FROM recent WHERE lang IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY screen_name ORDER BY n DESC, lang) = 1
+),
+means AS (SELECT region, facet, lang, count(*) AS n, avg(percentage) AS m FROM vals JOIN langs USING (screen_name) GROUP BY ALL)
+SELECT a.region AS region_a, b.region AS region_b, a.facet, count(*) AS n_languages, sum(a.n)::BIGINT AS n_a, sum(b.n)::BIGINT AS n_b,
+  (SELECT mean FROM prof WHERE region = a.region AND facet = a.facet) - (SELECT mean FROM prof WHERE region = b.region AND facet = a.facet) AS raw_diff,
+  sum((a.m - b.m) * a.n * b.n / (a.n + b.n)) / sum(a.n * b.n / (a.n + b.n)) AS adjusted_diff
+FROM means a JOIN means b ON a.facet = b.facet AND a.lang = b.lang AND a.region < b.region GROUP BY ALL""")
+
 REGION_PROFILE_RECORDS_SQL = _q(_ROSTER, _SCORES, _VALUES, _PROFILES, body="""
 SELECT region, map_from_entries(list(struct_pack(k := facet, v := mean))) AS facets, max(n_users) AS n_users
 FROM prof GROUP BY region""")
