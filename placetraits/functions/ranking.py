@@ -9,7 +9,7 @@ row per bucket and is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,30 @@ def number_rows(
     )
 
 
+def running_total(
+    df: DataFrame, order: Sequence[Column], weight: Column, name: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Adds ``name``: the sum of ``weight`` over all rows that come earlier in ``order``.
+
+    The order may use several columns of any type, with nulls.  Rows are dealt
+    to ranges whose borders Spark samples, summed inside their range, and
+    shifted by the totals of the ranges before it (one row per range,
+    broadcast).  ``store`` writes the dealt rows and returns them read back, so
+    that both sums see the same ranges.
+    """
+    dealt = store(df.withColumn("__rt_weight", weight).repartitionByRange(*order).withColumn("__rt_range", F.spark_partition_id()))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy("__rt_range").agg(F.sum("__rt_weight").alias("__rt_total"))
+    ranges = ranges.select("__rt_range", F.coalesce(F.sum("__rt_total").over(before.orderBy("__rt_range")), F.lit(0)).alias("__rt_offset"))
+    within = F.coalesce(F.sum("__rt_weight").over(before.partitionBy("__rt_range").orderBy(*order)), F.lit(0))
+    return (
+        dealt.withColumn("__rt_within", within)
+        .join(F.broadcast(ranges), "__rt_range")
+        .withColumn(name, F.col("__rt_offset") + F.col("__rt_within"))
+        .drop("__rt_weight", "__rt_range", "__rt_within", "__rt_offset")
+    )
+
+
 GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 

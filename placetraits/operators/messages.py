@@ -37,8 +37,8 @@ def parsed_json(df: DataFrame, column: str | Column, schema, alias: str, options
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(alias)))))
 
 
-def parse_messages(feed: DataFrame) -> DataFrame:
-    """Typed post columns and an outcome label for every message row.
+def parse_messages(feed: DataFrame, *keep_columns: str) -> DataFrame:
+    """Typed post columns and an outcome label for every message row, beside ``keep_columns``.
 
     The message is parsed once with an explicit schema.  A field of another
     type than expected is null and leaves the rest of the message readable.
@@ -84,6 +84,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         keep(m["lang"]).alias("lang"),
         keep(m["in_reply_to_status_id"]).alias("reply_to"),
         "value",
+        *keep_columns,
     )
 
 

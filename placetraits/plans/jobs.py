@@ -23,13 +23,16 @@ from ..operators import collection as col
 from ..operators import differences as diff
 from ..operators import feed_stats as fs
 from ..operators import lexicon as lex
+from ..operators import lookup_plan as plan
 from ..operators import messages as msg
 from ..operators import profiles as prof
+from ..operators import raw_feed as raw
 from ..operators import regions as reg
 from ..operators import roster as ros
 from ..operators import scoring as sc
 from ..operators import timelines as tl
 from ..operators import users as us
+from ..operators import withdrawals as wd
 from ..operators.model_scoring import WritingStyleModel, score_with
 from ..sources import sinks
 from ..sources.tables import read_feed, read_table
@@ -277,6 +280,39 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.late_arrivals(_parsed(spark, tables_dir), 300.0)
 
 
+def load_raw_feed(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None) -> DataFrame:
+    """A feed kept as text only: distinct usable messages with numbers of their own.
+
+    ``messages`` has the texts in ``value``; :func:`read_message_lines` reads
+    them from text files.  Unusable texts are written aside with the reason.
+    """
+    work = job_dir(spark, tables_dir, "load_raw_feed")
+    if messages is None:
+        messages = read_feed(spark, tables_dir).select("value")
+    parsed = sinks.write_table(raw.parse_raw_feed(messages), f"{work}/parsed", ["outcome"])
+    sinks.write_table(raw.bad_texts(parsed), f"{work}/quarantine")
+    return raw.number_raw_feed(parsed, lambda df: sinks.write_table(df, f"{work}/ranges"))
+
+
+def purge_withdrawn_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The public posts that their authors have neither deleted nor closed to the public since.
+
+    Each run writes a new version of the store, from the feed and the version before.
+    """
+    work = job_dir(spark, tables_dir, "purge_withdrawn_posts")
+    complete = sinks.versions(spark, work, "posts")
+    stored = None
+    if complete:
+        stored = {name: spark.read.parquet(f"{work}/version={complete[-1]}/{name}") for name in ("deleted", "accounts", "posts")}
+    merged = wd.merge_withdrawals(read_feed(spark, tables_dir), _parsed(spark, tables_dir), stored)
+    new = f"{work}/version={max(sinks.versions(spark, work), default=0) + 1}"
+    for name in ("deleted", "accounts"):
+        merged[name].write.parquet(f"{new}/{name}")
+        merged[name] = spark.read.parquet(f"{new}/{name}")
+    wd.without_withdrawn(merged["posts"], merged["deleted"], merged["accounts"]).write.parquet(f"{new}/posts")
+    return spark.read.parquet(f"{new}/posts")
+
+
 # ---------------------------------------------------------------- roster file
 
 def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +405,13 @@ def timeline_cursor_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.timeline_cursor_faults(_pages(spark, tables_dir))
 
 
+def plan_timeline_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timeline requests still to be sent for all roster users, old and new, by rate window."""
+    work = job_dir(spark, tables_dir, "plan_timeline_requests")
+    due = plan.due_requests(merge_roster_runs(spark, tables_dir), _pages(spark, tables_dir))
+    return plan.plan_timeline_requests(due, lambda df: sinks.write_table(df, f"{work}/due"))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_lookup_status(spark: SparkSession, tables_dir: str) -> DataFrame:

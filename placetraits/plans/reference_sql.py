@@ -314,6 +314,20 @@ FROM usable GROUP BY ALL""")
 
 # ---------------------------------------------------------------- roster
 
+LOAD_RAW_FEED_SQL = _q(_PARSED, body="""
+SELECT row_number() OVER (ORDER BY created_at NULLS LAST, post_id NULLS LAST, value) AS idx, post_id, created_at, user_id, screen_name,
+  protected, lon, lat, n_copies, value
+FROM (SELECT DISTINCT ON (value) * FROM usable) u JOIN (SELECT value, count(*) AS n_copies FROM feed_messages GROUP BY ALL) USING (value)""")
+
+PURGE_WITHDRAWN_POSTS_SQL = _q(_PARSED, body="""
+, latest AS (
+  SELECT * FROM usable WHERE protected = false AND post_id IS NOT NULL AND user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY seq DESC) = 1
+)
+SELECT post_id, seq, user_id, screen_name, created_at, lon, lat, lang, text FROM latest
+WHERE post_id NOT IN (SELECT (j->>'$.delete.status.id')::BIGINT FROM j1 WHERE (j->>'$.delete.status.id') IS NOT NULL)
+  AND user_id IN (SELECT user_id FROM usable GROUP BY user_id HAVING arg_max(coalesce(protected, true), seq) = false)""")
+
 READ_ROSTER_SQL = _q(_ROSTER, body="SELECT line, idx, region, screen_name, n_fields FROM read")
 
 ROSTER_LINE_ERRORS_SQL = _q(_ROSTER, body="""
@@ -443,6 +457,30 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.region = lower(n.region) AND c.s
 
 # ---------------------------------------------------------------- profiles
 
+PLAN_TIMELINE_REQUESTS_SQL = _q(_PRIORITY, _ROSTER, _TIMELINES, body="""
+, names AS (
+  SELECT screen_name, min(idx) AS idx FROM (
+    SELECT idx, region, screen_name FROM clean
+    UNION ALL SELECT idx, lower(region), screen_name FROM proster WHERE (lower(region), screen_name) NOT IN (SELECT (region, screen_name) FROM clean)
+  ) GROUP BY ALL
+),
+state AS (
+  SELECT n.*, (SELECT count(*) FROM timeline_pages p WHERE p.screen_name = n.screen_name AND page = 0 AND http_status <> 429) AS settled,
+    (SELECT max(fetched_at) FROM timeline_pages p WHERE p.screen_name = n.screen_name AND page = 0 AND http_status = 200) AS t
+  FROM names n
+),
+due AS (
+  SELECT screen_name, idx, 0 AS page, NULL::BIGINT AS max_id, 2 AS n_requests FROM state WHERE settled = 0
+  UNION ALL
+  SELECT s.screen_name, s.idx, 1, min(p.post_id) - 1, 1
+  FROM state s JOIN tposts p ON p.screen_name = s.screen_name AND p.page = 0 AND p.fetched_at = s.t
+  WHERE settled > 0 AND NOT EXISTS (
+    SELECT 1 FROM timeline_pages q WHERE q.screen_name = s.screen_name AND q.page = 1 AND q.http_status <> 429 AND q.fetched_at >= s.t)
+  GROUP BY ALL
+)
+SELECT *, (coalesce(sum(n_requests) OVER (ORDER BY idx, screen_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) // 300)::BIGINT AS "window"
+FROM due""", recursive=True)
+
 _VALUES = "vals AS (SELECT b.region, b.screen_name, f.trait, f.facet, f.percentage FROM batched b JOIN facets f USING (screen_name))"
 
 REGION_PROFILES_SQL = _q(_ROSTER, _SCORES, _VALUES, body="""
@@ -653,6 +691,24 @@ STREAM_REGION_HOURLY_VOLUME_SQL = REGION_HOURLY_VOLUME_SQL
 STREAM_FEED_QUALITY_SQL = FEED_QUALITY_DAILY_SQL
 COLLECT_ROSTER_STREAM_SQL = COLLECT_ROSTER_SQL
 
+# Boxes take turns: each starts after the message that filled the one before.
+COLLECT_ROSTER_LIVE_SQL = _q(_TAGGED, body="""
+, live_boxes AS (SELECT priority, row_number() OVER (ORDER BY priority) AS k FROM vboxes),
+turns AS (
+  SELECT 0 AS k, 0::BIGINT AS after, []::STRUCT(idx BIGINT, region VARCHAR, screen_name VARCHAR)[] AS admitted
+  UNION ALL
+  SELECT t.k + 1, CASE WHEN len(new) = 1000 THEN new[1000].idx ELSE 9223372036854775807 END, list_concat(t.admitted, new)
+  FROM (SELECT t.*, coalesce((
+      SELECT list({'idx': idx, 'region': region, 'screen_name': screen_name} ORDER BY idx)
+      FROM (SELECT s.region, s.screen_name, min(s.idx) AS idx FROM sights s JOIN live_boxes b ON s.priority = b.priority
+            WHERE b.k = t.k + 1 AND s.idx > t.after
+              AND NOT list_contains(list_transform(t.admitted, lambda a: a.screen_name), s.screen_name)
+            GROUP BY ALL ORDER BY 3 LIMIT 1000)), []) AS new
+    FROM turns t WHERE t.k < (SELECT count(*) FROM live_boxes)) t
+)
+SELECT a.idx AS idx, a.region AS region, a.screen_name AS screen_name
+FROM (SELECT unnest(admitted) AS a FROM turns WHERE k = (SELECT count(*) FROM live_boxes))""", recursive=True)
+
 
 def all_queries() -> dict[str, str]:
     """Query name -> SQL, for every constant above."""

@@ -14,6 +14,7 @@ from ..config import QUOTA, job_dir
 from ..sources.sinks import is_folder
 from ..sources.tables import read_table, table_path
 from ..streaming import feed_streams as fst
+from ..streaming import live_roster as live
 from ..streaming import roster_stream as rst
 
 
@@ -89,3 +90,10 @@ def collect_roster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rst.collect_roster_stream(
         spark, f"{ingest}/arrivals", _boxes(spark, tables_dir), f"{work}/roster", f"{work}/_checkpoint", QUOTA, _parts(spark)
     ).select("idx", "region", "screen_name")
+
+
+def collect_roster_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster as a collector fills it from a running feed, one region after the other."""
+    work = job_dir(spark, tables_dir, "collect_roster_live")
+    live.collect_roster_live(_feed(spark, tables_dir), _boxes(spark, tables_dir), work, f"{work}/_checkpoint", QUOTA, state_partitions=_parts(spark))
+    return live.live_roster(spark, work)

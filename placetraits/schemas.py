@@ -26,6 +26,10 @@ POST_FIELDS = [
 ]
 # A feed message is read as the only item of a list: text after it then counts as an error.
 FEED_MESSAGE = T.ArrayType(T.StructType(POST_FIELDS))
+# A notice that a post was deleted, read in the same way.
+DELETE_NOTICE = T.ArrayType(
+    T.StructType([T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))]))])
+)
 TIMELINE_BODY = T.ArrayType(T.StructType(POST_FIELDS))
 
 FACET_NODE = T.StructType(

@@ -43,6 +43,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def versions(spark: SparkSession, folder: str, last: str = "") -> list[int]:
+    """The numbers of the folders ``version=N`` below ``folder``, ascending.
+
+    With ``last``, only versions in which the table of that name is complete.
+    """
+    pattern = f"{folder}/version=*" + (f"/{last}/_SUCCESS" if last else "")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().toString().rsplit("version=", 1)[1].split("/")[0]) for f in found or [])
+
+
 def write_single_json(df: DataFrame, path: str) -> None:
     """Writes a small result (one record per region) into one JSON-lines file."""
     df.coalesce(1).write.mode("overwrite").json(path)

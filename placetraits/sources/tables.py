@@ -32,3 +32,8 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
     """Roster lines from headerless text files (any Hadoop-compatible path)."""
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def read_message_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed messages from text files with one message per line (column ``value``)."""
+    return spark.read.text(path).select("value")

@@ -19,7 +19,7 @@ resumes where the last run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -162,7 +162,14 @@ def _progress_total(spark: SparkSession, folder: str, batch_id: int) -> tuple[bo
     return False, int(rows["before"] or 0)
 
 
-def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
+def ingest_feed(
+    feed: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+    then: Callable[[DataFrame, int], None] | None = None,
+):
     """Parses, numbers and stores the feed micro-batch by micro-batch.
 
     Writes ``out/arrivals`` (usable messages with their arrival number ``idx``),
@@ -170,6 +177,8 @@ def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool
     far, one row per micro-batch).  Numbers continue from the previous
     micro-batch, so with batches in ascending seq they equal a numbering of
     the whole feed.  A micro-batch already in the progress table is skipped.
+    ``then`` gets each micro-batch's arrivals and its number before the
+    micro-batch counts as done; if that fails, both are repeated.
     """
     parsed = parse_messages(distinct_stream(feed))
     spark = feed.sparkSession
@@ -184,6 +193,8 @@ def ingest_feed(feed: DataFrame, out: str, checkpoint: str, available_now: bool
         arrivals = numbered.select(*[f.name for f in ARRIVALS.fields if f.name != "batch_id"])
         upsert_partitions(_with_batch(arrivals, batch_id), f"{out}/arrivals", ["batch_id"])
         upsert_partitions(_with_batch(quarantine_bad_messages(batch), batch_id), f"{out}/quarantine", ["batch_id"])
+        if then:
+            then(spark.read.schema(ARRIVALS).parquet(f"{out}/arrivals").filter(F.col("batch_id") == batch_id), batch_id)
         n = usable.count()
         progress = spark.createDataFrame([(batch_id, before + n)], "batch_id long, total long")
         upsert_partitions(progress, f"{out}/progress", ["batch_id"])

@@ -23,10 +23,13 @@ from ..sources.sinks import path_exists
 from .feed_streams import _run, read_arrivals_stream
 
 
-def _stored(spark: SparkSession, folder: str) -> DataFrame | None:
+def stored_roster(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The roster lines written so far with their box and micro-batch, or None if there are none."""
     if not path_exists(spark, folder):
         return None
     raw = spark.read.text(folder)
+    if "box" not in raw.columns:
+        return None
     scanned = raw.select(F.col("value").alias("line"), "box", "batch")
     parts = F.split(F.col("line"), ",", 3)
     return scanned.select(
@@ -55,7 +58,7 @@ def collect_roster_stream(
         sights = tag_points(public.select("seq", "idx", "screen_name", "lon", "lat"), one)
 
         def admit(batch: DataFrame, batch_id: int, p=p, region=region) -> None:
-            stored = _stored(spark, roster_folder)
+            stored = stored_roster(spark, roster_folder)
             held, names = 0, None
             if stored is not None:
                 others = stored.filter(~((F.col("box") == p) & (F.col("batch") == batch_id)))
@@ -78,7 +81,7 @@ def collect_roster_stream(
             )
 
         _run(sights.writeStream.foreachBatch(admit), f"{checkpoint_root}/box={p}", True, state_partitions)
-    stored = _stored(spark, roster_folder)
+    stored = stored_roster(spark, roster_folder)
     if stored is None:
         return spark.createDataFrame([], "idx bigint, region string, screen_name string")
     return stored.select("idx", "region", "screen_name")
