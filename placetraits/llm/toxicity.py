@@ -8,6 +8,7 @@ weighted sum into grades.  A text's score is its expected grade.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .tables import Workspace
 
 #: Labelled documents that the model is fitted on at most, and features it uses at most.
 SAMPLE_ROWS = 12_000
@@ -118,13 +120,17 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     ship_package(docs.sparkSession)
     chosen = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    sample = Workspace(docs.sparkSession, "severity").store(sample, "sample")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, toxic = Counter(), Counter()
         for frame in frames:
-            found = [(f, y) for text, y in zip(frame["text"], frame["toxic"], strict=True) for f in {f for w in set((text or "").lower().split()) for f in word_features(w)}]
-            if found:
-                counted = pd.DataFrame(found, columns=["feature", "toxic"]).groupby("feature")["toxic"].agg(n="size", toxic="sum")
-                yield counted.reset_index().astype({"n": "int64", "toxic": "int64"})
+            for text, label in zip(frame["text"], frame["toxic"], strict=True):
+                found = {f for w in set((text or "").lower().split()) for f in word_features(w)}
+                n.update(found)
+                if label:
+                    toxic.update(found)
+        yield pd.DataFrame({"feature": list(n), "n": list(n.values()), "toxic": [toxic[f] for f in n]}).astype({"n": "int64", "toxic": "int64"})
 
     sizes = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, toxic = sizes
