@@ -9,14 +9,18 @@ the same counterpart in the document, and the other way round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import Workspace, broadcast_if_small
 
-#: Template tokens in a window at most, and the fewest that tell anything.
-WINDOW, LEAST_WINDOW = 8, 4
-#: Share of an item's tokens that must be found in place.
+#: Tokens in a window, by the least number of tokens of the items that it serves.
+WINDOWS = {9: 4, 15: 7}
+#: Items below the least of ``WINDOWS`` are looked up whole; those with fewer tokens than this say nothing.
+LEAST_TOKENS = 5
+#: Share of an item's tokens that must be found in place; a short item must be there whole.
 SHARE = 0.6
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "mph", "kmh", "miles", "feet", "inches", "pounds", "percent", "dollars", "euros", "hours", "minutes", "seconds", "days", "weeks", "months", "years")
 #: A name is a run of capitalised words inside a sentence; its token starts with the space before it.
@@ -33,6 +37,14 @@ def template_token(token: Column) -> Column:
     return F.when(first == " ", "<name>").when(first.between("0", "9"), "<number>").when(token.isin(*UNITS), "<unit>").otherwise(F.lower(token))
 
 
+def _width(size: Column) -> Column:
+    """Tokens in a window of an item of ``size`` tokens."""
+    width = size
+    for least, tokens in WINDOWS.items():
+        width = F.when(size >= least, tokens).otherwise(width)
+    return width
+
+
 def _windows(width: int) -> Column:
     """(at, window) for every hashed window of the column ``template``."""
     template = F.col("template")  # a column, or every window would find the tokens again
@@ -50,23 +62,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``text_hash`` (``xxhash64`` of the text), ``item_id`` and ``share``,
     the part of the item found in place.  Every window of a document is looked up
-    among those of the items, so w unchanged tokens in a row are enough wherever
-    they stand.  The width w is half the shortest item, 8 at most.  Items
-    under 9 tokens say too little and are left out, as are null and empty texts.
-    Equal texts count once, equal items each.
+    among those of the items, so a few unchanged tokens in a row are enough
+    wherever they stand: 7, or 4 for items under 15 tokens.  Items of 5 to 8
+    tokens must stand in the document whole.  Shorter ones are left out, as are
+    null and empty texts.  Equal texts count once, equal items each.
     """
     work = Workspace(docs.sparkSession, "leaks")
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).filter(F.size("item") > 2 * LEAST_WINDOW)
-    items = work.store(items, "items")
-    shortest = items.agg(F.min(F.size("item"))).first()[0] or 2 * WINDOW + 1
-    width = min(WINDOW, (shortest - 1) // 2)  # a word at either end may read differently beside other text
-    in_items = items.select("item_id", F.transform("item", template_token).alias("template")).select("item_id", F.inline(_windows(width))).select(
-        "item_id", F.col("at").alias("item_at"), "window"
-    )
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("item")).filter(F.size("item") >= LEAST_TOKENS)
+    items = work.store(items.withColumn("width", _width(F.size("item"))), "items")
+    widths = [row["width"] for row in items.select("width").distinct().orderBy("width").collect()] or [min(WINDOWS.values())]
+    templates = items.select("item_id", "width", F.transform("item", template_token).alias("template"))
+    in_items = reduce(DataFrame.union, [templates.filter(F.col("width") == w).select("item_id", F.inline(_windows(w))) for w in widths])
+    in_items = in_items.select("item_id", F.col("at").alias("item_at"), "window")
     in_items = broadcast_if_small(work.store(in_items, "windows"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter("text is not null")
     templates = texts.select("text_hash", F.transform(tokens(F.col("text")), template_token).alias("template"))
-    in_docs = templates.select("text_hash", F.inline(_windows(width)))
+    in_docs = templates.select("text_hash", F.inline(F.concat(*map(_windows, widths))))
     placed = in_docs.join(in_items, "window").select("text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     placed = work.store(placed, "placed")
 
@@ -79,8 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slots = F.filter("same", lambda p: F.substr(template_token(p["own"]), F.lit(1), F.lit(1)) == "<")
     matched = laid.select("text_hash", "item_id", F.size("item").alias("n"), same.alias("same")).withColumn("slots", slots)
     consistent = (_distinct(F.col("slots")) == _distinct(F.col("slots"), "own")) & (_distinct(F.col("slots")) == _distinct(F.col("slots"), "other"))
-    found = matched.filter(consistent).groupBy("text_hash", "item_id").agg(F.max(F.size("same") / F.col("n")).alias("share"))
-    return work.store(found.filter(F.col("share") >= SHARE), "found")
+    share = F.size("same") / F.col("n")
+    enough = share >= F.when(F.col("n") < min(WINDOWS), 1.0).otherwise(SHARE)
+    return work.store(matched.filter(consistent & enough).groupBy("text_hash", "item_id").agg(F.max(share).alias("share")), "found")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

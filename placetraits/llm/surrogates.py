@@ -27,6 +27,8 @@ GIVEN_NAMES = {
 }
 #: A letter or digit is replaced by one of its own group.
 GROUPS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+#: Letters of other scripts become one of a run of letters of their own; any other letter becomes a Latin one.
+SCRIPTS = {"Han": (0x4E00, 0x4F00), "Hangul": (0xAC00, 0xAD00), "Hiragana": (0x3042, 0x3093), "Katakana": (0x30A2, 0x30F3), "Hebrew": (0x5D0, 0x5EA), "Arabic": (0x628, 0x63A), "Devanagari": (0x915, 0x939), "Thai": (0xE01, 0xE2E), "Georgian": (0x10D0, 0x10F0), "Armenian": (0x561, 0x586)}
 ACCENTS = ("áàâäãåéèêëíìîïóòôöõúùûüçñ", "aaaaaaeeeeiiiiooooouuuucn")
 
 _TITLE = "|".join((*MALE_TITLES, *FEMALE_TITLES))
@@ -76,12 +78,17 @@ def _draw(seed: Column, at: Column, n: int | Column) -> Column:
 
 
 def _redrawn(value: Column, seed: Column) -> Column:
-    """``value`` with every letter and digit drawn anew from its group."""
+    """``value`` with every letter and digit drawn anew from its group or script."""
+
+    def of(letters: str, at: Column) -> Column:
+        return F.substr(F.lit(letters), _draw(seed, at, len(letters)) + 1, F.lit(1))
 
     def drawn(char: Column, at: Column) -> Column:
-        out = char
+        out = F.when(char.rlike(r"\p{L}"), of("abcdefghijklmnopqrstuvwxyz", at)).otherwise(char)
+        for script, (first, last) in SCRIPTS.items():
+            out = F.when(char.rlike(rf"\p{{Is{script}}}"), of("".join(map(chr, range(first, last + 1))), at)).otherwise(out)
         for group in GROUPS:
-            out = F.when(F.instr(F.lit(group), char) > 0, F.substr(F.lit(group), _draw(seed, at, len(group)) + 1, F.lit(1))).otherwise(out)
+            out = F.when(F.instr(F.lit(group), char) > 0, of(group, at)).otherwise(out)
         return out
 
     return F.array_join(F.transform(F.split(F.translate(value, *ACCENTS), ""), drawn), "")
@@ -119,10 +126,16 @@ def _person(name: Column, seed_of: Column, attempt: int) -> Column:
 
 def surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
     """The ``attempt``-th draw for a value: an address keeps its ending, a phone number its
-    first two digits, a card its first digit and check sum."""
+    first two digits, a card its first digit and check sum.
+
+    A secret without letters or digits becomes one of letters and digits.  Later
+    draws for addresses, secrets and names are longer, so that every value finds a free one.
+    """
     keyed = F.concat(F.lit(f"{key}\n{attempt}\n"), kind, F.lit("\n"))
     seed = F.sha2(F.concat(keyed, plain), 256)
     anew = F.when((kind == "secret") & plain.rlike("^[0-9a-f]{1,64}$"), F.left(seed, F.length(plain))).otherwise(_redrawn(plain, seed))
+    anew = F.when((kind == "secret") & ~plain.rlike(r"[\p{L}\p{N}]"), F.left(F.repeat(seed, F.ceil(F.length(plain) / 64).cast("int")), F.length(plain))).otherwise(anew)
+    more = F.left(seed, F.lit(min(attempt // 4, 64)))
     keep = lambda pattern: F.regexp_extract(plain, pattern, 0)
     kept_end = keep(r"\.[^.]*$")
     kept_start = F.when(kind == "iban", keep("^.{4}")).when(kind == "card", keep("^.")).when(kind == "phone", keep("^..")).otherwise(keep("^akia"))
@@ -130,10 +143,11 @@ def surrogate(kind: Column, plain: Column, key: str, attempt: int) -> Column:
     rest = lambda start: F.concat(start, F.substr(anew, F.length(start) + 1))
     return (
         F.when(kind == "ip", octets)
-        .when(kind == "email", F.concat(F.substr(anew, F.lit(1), F.length(plain) - F.length(kept_end)), kept_end))
+        .when(kind == "email", F.concat(more, F.substr(anew, F.lit(1), F.length(plain) - F.length(kept_end)), kept_end))
         .when(kind == "person", _person(plain, keyed, attempt))
         .when(kind == "card", _checked(rest(kept_start)))
-        .when(kind.isin("iban", "phone", "secret"), rest(kept_start))
+        .when(kind == "secret", F.concat(rest(kept_start), more))
+        .when(kind.isin("iban", "phone"), rest(kept_start))
         .otherwise(anew)
     )
 
@@ -158,6 +172,7 @@ def _written(kind: Column, value: Column, drawn: Column) -> Column:
     words = F.split(value, " ")
     named = F.array_join(F.transform(F.split(drawn, " "), name), " ")
     in_form = F.array_join(F.transform(F.split(value, ""), char), "")
+    in_form = F.when(spaced, in_form).otherwise(F.concat(in_form, F.substr(drawn, F.length(value) + 1)))
     return F.when(kind == "ip", drawn).when(kind == "person", named).otherwise(in_form)
 
 

@@ -1,7 +1,7 @@
 """The training-data operators against brute force and round trips, with odd rows among the input."""
 
 import os
-import re
+import regex as re
 from collections import Counter
 
 import numpy as np
@@ -123,6 +123,17 @@ def test_forms_of_phone_numbers_and_names(spark):
         assert form(new) == form(own), (own, new)
 
 
+def test_every_value_gets_a_surrogate_of_its_own(spark):
+    """Made-up values: some have nothing but marks or letters of one script, some leave few others of their form."""
+    secrets = ["________", "--------", "密码密码密码密码"]
+    mails = ["张三@例子.公司", "דנה@דואר.ישראל", *(f"{a}@{b}.de" for a in "aeiou" for b in "aeiou")]
+    rows = [(k, f"Password: {s}") for k, s in enumerate(secrets)] + [(k, m) for k, m in enumerate(mails, 100)]
+    out = {r.doc_id: r.text.removeprefix("Password: ") for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect()}
+    assert len(set(out.values()) | set(secrets + mails)) == 2 * len(rows)
+    assert all(re.fullmatch(r".+@.+\.(公司|ישראל|de)", out[k]) for k in out if k >= 100)
+    assert re.fullmatch(r"\p{Han}+@\p{Han}+\.公司", out[100])
+
+
 def test_similar_documents_as_by_brute_force(docs, texts, none):
     sets = [frozenset(zip(*(w[k:] for k in range(5)))) if len(w) >= 5 else frozenset([tuple(w)]) for w in (t.lower().split() for _, t in texts)]
     links = Counter()
@@ -169,6 +180,17 @@ def test_changed_items_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in decontamination.leaked_items(docs, items).collect()} == set(range(9))
 
 
+def test_short_items_must_stand_whole(spark):
+    """Made-up questions; a short one beside long ones doesn't change how those are found."""
+    short = "What is the capital city of France today"
+    long = "which of these seven old bridges over our river was built first by hand from grey stone and oak"
+    items = spark.createDataFrame([(1, short), (2, long), (3, "the city")], "item_id long, text string")
+    rows = [(1, f"so he asked. {short}? nobody knew the city"), (2, short.replace("today", "now")), (3, f"{short} {long}"), (4, "is the capital city of " * 9)]
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(spark.createDataFrame(rows, SCHEMA), items).collect()}
+    assert found == {(1, 1), (3, 1), (3, 2)}
+    assert decontamination.leaked_items(spark.createDataFrame(rows, SCHEMA), items.limit(0)).count() == 0
+
+
 def test_ordinal_regression_orders_grades():
     rng = np.random.default_rng(1)
     rows = [[k for k in range(6) if rng.random() < 0.4] for _ in range(1500)]
