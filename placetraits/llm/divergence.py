@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ..session import ship_package
 from .tables import Workspace
 
-#: Everything in ASCII but letters; terms are what lies between.
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: By byte of UTF-8: ASCII letters in lower case, the rest of ASCII as spaces; other characters stay.
+BYTES = bytes(b if b > 0x7F else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
 #: Stands in every document, so that a language without terms has a vocabulary too; no term holds a space.
 ALWAYS = " "
 #: Added to each count; what a share of 1 is as an integer.
@@ -31,10 +33,17 @@ ADDED, SCALE = 5, 1_000_000_000
 BLOCK = 1024
 
 
+@F.arrow_udf(StringType())
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with :data:`BYTES` applied to all of them at once."""
+    valid, offsets, data = texts.buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(BYTES))
+    return pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, plain], offset=texts.offset)
+
+
 def terms(text: Column) -> Column:
-    """The terms of a text in order, with ASCII letters in lower case; others keep theirs."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_remove(F.split(lower, SEPARATORS), "")
+    """The terms of a text in order: runs of letters and of anything beyond ASCII, with ASCII letters in lower case."""
+    return F.array_remove(F.split(_spaced(text), " "), "")
 
 
 def share(count: str, total: str, size: str) -> Column:
@@ -85,6 +94,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     count each time, and an empty table gives no rows.  The vocabulary of a
     language passes through the driver; documents never do.
     """
+    ship_package(docs.sparkSession)
     work = Workspace(docs.sparkSession, "divergence")
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     groups = work.store(rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("docs")), "groups")
