@@ -44,9 +44,9 @@ def author_activity(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
         F.sum("_pub").alias("n_public"),
         F.sum("_tag").alias("n_tagged"),
     )
-    posts = usable.select("user_id", "post_id").distinct().groupBy("user_id").agg(F.count("post_id").alias("n_posts"))
+    posts = usable.select("user_id", "post_id").distinct().groupBy(F.col("user_id").alias("_id")).agg(F.count("post_id").alias("n_posts"))
     total = per_name.agg(F.sum("_n").alias("n")).first()["n"] or 0
-    return per_user.join(posts, "user_id", "left").select(
+    return per_user.join(posts, F.equal_null("user_id", "_id"), "left").select(
         "user_id",
         "last_name",
         F.col("n_messages").cast("long").alias("n_messages"),
@@ -103,7 +103,7 @@ def feed_quality_daily(parsed: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def redelivered_posts(parsed: DataFrame) -> DataFrame:
     """Posts delivered under two or more arrival numbers."""
-    per_post = usable_messages(parsed).groupBy("post_id").agg(
+    per_post = usable_messages(parsed).filter("post_id is not null").groupBy("post_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     return per_post.filter(F.col("n_deliveries") >= 2)
@@ -111,7 +111,7 @@ def redelivered_posts(parsed: DataFrame) -> DataFrame:
 
 def screen_name_changes(parsed: DataFrame) -> DataFrame:
     """Accounts seen under two or more screen names, names in order of appearance."""
-    names = usable_messages(parsed).groupBy("user_id", "screen_name").agg(F.min("seq").alias("_first"))
+    names = usable_messages(parsed).filter("user_id is not null").groupBy("user_id", "screen_name").agg(F.min("seq").alias("_first"))
     per_user = names.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("_first", "screen_name"))).alias("_n"))
     return per_user.filter(F.size("_n") >= 2).select(
         "user_id",
