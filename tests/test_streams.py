@@ -64,7 +64,7 @@ def replay(spark, tmp_path_factory):
         fst.stream_quarantine(feed, f"{root}/quarantine", f"{root}/ck/quarantine")
 
     run()
-    halfway = rst._stored(spark, f"{root}/roster").count()
+    halfway = rst.stored_roster(spark, f"{root}/roster").count()
     write_parts(parts[3:])
     run()
     run()
@@ -80,7 +80,7 @@ def test_numbering_equals_the_batch_numbering(spark, replay):
 
 def test_roster_stream_equals_the_batch_roster(spark, replay):
     folder, root, halfway = replay
-    got = rst._stored(spark, f"{root}/roster")
+    got = rst.stored_roster(spark, f"{root}/roster")
     assert 0 < halfway <= got.count()
     assert got.select("screen_name").distinct().count() == got.count()
     assert rows(got, ["idx", "region", "screen_name"]) == rows(jobs.collect_roster(spark, folder), ["idx", "region", "screen_name"])
