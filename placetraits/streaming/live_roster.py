@@ -19,12 +19,12 @@ from ..config import QUOTA
 from ..operators.regions import tag_points, usable_boxes
 from ..operators.roster import roster_lines
 from .feed_streams import ingest_feed
-from .roster_stream import stored_roster
+from .roster_stream import stored_lines
 
 
 def live_roster(spark: SparkSession, out: str) -> DataFrame:
     """The users admitted so far: idx, region, screen_name."""
-    stored = stored_roster(spark, f"{out}/roster")
+    stored = stored_lines(spark, f"{out}/roster")
     if stored is None:
         return spark.createDataFrame([], "idx bigint, region string, screen_name string")
     return stored.select("idx", "region", "screen_name")
@@ -33,7 +33,7 @@ def live_roster(spark: SparkSession, out: str) -> DataFrame:
 def admit_arrivals(arrivals: DataFrame, batch_id: int, boxes: DataFrame, folder: str, quota: int) -> None:
     """Gives the boxes their turns over one micro-batch of numbered arrivals."""
     spark = arrivals.sparkSession
-    stored = stored_roster(spark, folder)
+    stored = stored_lines(spark, folder)
     names, held, began = None, {}, 0
     if stored is not None:
         stored = stored.filter(F.col("batch") != batch_id)
@@ -51,7 +51,7 @@ def admit_arrivals(arrivals: DataFrame, batch_id: int, boxes: DataFrame, folder:
             new = seen.groupBy("region", "screen_name").agg(F.min("idx").alias("idx")).orderBy("idx").limit(quota - n)
             lines = roster_lines(new).withColumns({"box": F.lit(priority), "batch": F.lit(batch_id)})
             lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("box", "batch").text(folder)
-            stored = stored_roster(spark, folder)
+            stored = stored_lines(spark, folder)
             added = None if stored is None else stored.filter((F.col("box") == priority) & (F.col("batch") == batch_id))
             count, last = (0, None) if added is None else added.agg(F.count(F.lit(1)), F.max("idx")).first()
             if n + count < quota:
