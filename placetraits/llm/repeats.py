@@ -32,8 +32,8 @@ PASSAGE = 400
 #: Length of the passages compared first; one position in so many has one.
 SAMPLED, SPACING = 160, 32
 BLOCK_BYTES = 2 << 20
-#: Bytes of text for which the merge has one range of hashes.
-RANGE_BYTES = 32 << 20
+#: Passages of which the merge has one range of hashes; a task takes some 100 bytes for each.
+RANGE_PASSAGES = 1 << 20
 #: Bytes of answers that are sent to every executor at most.
 BROADCAST_BYTES = 64 << 20
 _FACTOR = 0x5851F42D4C957F2D
@@ -87,6 +87,13 @@ class Block:
         return np.cumsum(change)[:-1] > 0
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as a batch may hold many blocks."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _answered(hashes: np.ndarray, answers: bytes | None) -> np.ndarray:
     """Which of a block's passages repeat, in the block itself or by the merge's answers."""
     _, number, n = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -109,13 +116,12 @@ def _merged(blocks: DataFrame, passages: Callable[[Block, dict], np.ndarray], ra
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array(bounds, dtype=np.uint64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = np.unique(passages(Block(row["texts"]), row))
-                parts = np.split(own, np.searchsorted(own, edges))
-                kept = [(row["block"], k, p.astype("<u8").tobytes()) for k, p in enumerate(parts) if len(p)]
-                if kept:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*kept, strict=True)], names=["block", "part", "hashes"])
+        for row in _rows(batches):
+            own = np.unique(passages(Block(row["texts"]), row))
+            parts = np.split(own, np.searchsorted(own, edges))
+            kept = [(row["block"], k, p.astype("<u8").tobytes()) for k, p in enumerate(parts) if len(p)]
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*kept, strict=True)], names=["block", "part", "hashes"])
 
     dealt = blocks.mapInArrow(deal, "block long, part long, hashes binary")
     answers = dealt.groupBy("part").applyInPandas(_merge_range, "block long, part long, bits binary")
@@ -178,32 +184,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     blocks = work.store(single.mapInArrow(gather, "block long, keys array<long>, texts array<binary>, copies array<long>"), "blocks")
     total = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))).first()[0] or 0
-    ranges = math.ceil((total + 1) / RANGE_BYTES)
+
+    def ranges(spacing: int) -> int:
+        return math.ceil((total + 1) / spacing / RANGE_PASSAGES)
 
     def long(block: Block, row: dict) -> tuple[np.ndarray, np.ndarray]:
         return block.long(_answered(block.sampled()[1], row["sampled"]))
 
-    blocks = _merged(blocks, lambda block, row: block.sampled()[1], ranges, work, "sampled")
-    blocks = _merged(blocks, lambda block, row: long(block, row)[1], ranges, work, "long")
+    blocks = _merged(blocks, lambda block, row: block.sampled()[1], ranges(SPACING), work, "sampled")
+    blocks = _merged(blocks, lambda block, row: long(block, row)[1], ranges(1), work, "long")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row["texts"])
-                at, hashes = long(block, row)
-                removed = block.removed(at[_answered(hashes, row["long"])])
-                spans, kept, start = [], [], 0
-                for text, copies, end in zip(row["texts"], row["copies"], block.ends.tolist(), strict=True):
-                    own = removed[start:end] if copies == 1 or len(text) < PASSAGE else np.ones(len(text), dtype=bool)
-                    edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])))).tolist()
-                    spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                    kept.append(block.data[start:end][~own].tobytes())
-                    start = end
-                span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["keys"], pa.int64()), pa.array([len(t) for t in row["texts"]], pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                    names=["doc_id", "n_bytes", "spans", "kept"],
-                )
+        for row in _rows(batches):
+            block = Block(row["texts"])
+            at, hashes = long(block, row)
+            removed = block.removed(at[_answered(hashes, row["long"])])
+            spans, kept, start = [], [], 0
+            for text, copies, end in zip(row["texts"], row["copies"], block.ends.tolist(), strict=True):
+                own = removed[start:end] if copies == 1 or len(text) < PASSAGE else np.ones(len(text), dtype=bool)
+                edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])))).tolist()
+                spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+                kept.append(block.data[start:end][~own].tobytes())
+                start = end
+            span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["keys"], pa.int64()), pa.array([len(t) for t in row["texts"]], pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_bytes", "spans", "kept"],
+            )
 
     result = blocks.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     data = F.encode("text", "UTF-8")
