@@ -1,9 +1,12 @@
 """Rendering conversations by templates, with the text to learn marked.
 
-A template is text with ``{{ expression }}`` and the blocks ``{% for x in y %}``,
-``{% if expression %}`` with ``{% else %}``, and ``{% generation %}``, whose
-content a model learns to write; ``{% end... %}`` closes each.  Expressions
-read names and their fields, compare, join and negate.  They call nothing,
+A template is text with ``{{ expression }}``, ``{% set name = expression %}`` and
+the blocks ``{% for x in y %}``, ``{% if expression %}`` with ``{% elif expression %}``
+and ``{% else %}``, and ``{% generation %}``, whose content a model learns to
+write; ``{% end... %}`` closes each.  A minus sign inside a tag's edge drops the
+white space beside it.  Expressions read names, their fields and items, compare,
+join and negate, and apply the filters trim, upper, lower and length; a loop
+knows ``loop.first``, ``last``, ``index`` and ``index0``.  They call nothing else,
 so a template cannot reach beyond the conversation.
 
 A template is compiled once: parsed, its constants folded, and turned into
@@ -33,6 +36,8 @@ Piece = tuple[str, bool]
 Render = Callable[[dict, bool], Iterator[Piece]]
 
 _TAG = re.compile(r"({{.*?}}|{%.*?%})", re.DOTALL)
+_FILTERS = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "length": len}
+_STRING_OR_BAR = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*")|\|""")
 _COMPARE = {ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.In: lambda a, b: a in b}
 
 
@@ -59,21 +64,32 @@ def _expression(node: ast.expr) -> Callable[[dict], object]:
             parts, made = [left, right], _COMPARE[type(op)]
         case ast.BinOp(left=left, op=ast.Add(), right=right):
             parts, made = [left, right], operator.add
-        case ast.UnaryOp(op=ast.Not(), operand=operand):
-            parts, made = [operand], operator.not_
+        case ast.BinOp(left=left, op=ast.MatMult(), right=ast.Name(id=name)) if name in _FILTERS:
+            parts, made = [left], _FILTERS[name]
+        case ast.Subscript(value=of, slice=ast.Slice(lower=low, upper=high, step=None)):
+            parts, made = [of, low or ast.Constant(None), high or ast.Constant(None)], lambda v, a, b: v[a:b]
+        case ast.Subscript(value=of, slice=key):
+            parts, made = [of, key], operator.getitem
+        case ast.UnaryOp(op=ast.Not() | ast.USub() as op, operand=operand):
+            parts, made = [operand], operator.not_ if isinstance(op, ast.Not) else operator.neg
         case ast.BoolOp(op=op, values=parts):
             made = (lambda *v: all(v)) if isinstance(op, ast.And) else (lambda *v: any(v))
         case _:
             raise ValueError(f"a template cannot use {ast.unparse(node)!r}")
     inner = [_expression(p) for p in parts]
-    if not any(isinstance(x, ast.Name) for p in parts for x in ast.walk(p)):
+    if all(map(_is_constant, parts)):
         value = made(*(f({}) for f in inner))
         return lambda names: value
     return lambda names: made(*(f(names) for f in inner))
 
 
+def _is_constant(node: ast.expr) -> bool:
+    return not any(isinstance(x, ast.Name) for x in ast.walk(node))
+
+
 def _parsed(source: str) -> ast.expr:
-    return ast.parse(source.strip(), mode="eval").body
+    # A filter's bar binds closer than a plus sign, which Python's own bar does not, but its @ does.
+    return ast.parse(_STRING_OR_BAR.sub(lambda m: m[1] or "@", source.strip()), mode="eval").body
 
 
 def _block(tags: Iterator[str], ends: tuple[str, ...]) -> tuple[Render, str]:
@@ -90,20 +106,21 @@ def _block(tags: Iterator[str], ends: tuple[str, ...]) -> tuple[Render, str]:
         word = tag[2:-2].strip() if tag.startswith("{%") else ""
         if tag.startswith("{{"):
             node = _parsed(tag[2:-2])
-            if isinstance(node, ast.Constant):
-                text(str(node.value))
+            if _is_constant(node):
+                value = _expression(node)({})
+                text("" if value is None else str(value))
             else:
                 parts.append(_value(_expression(node)))
         elif not word:
             text(tag)
-        elif word in ends:
+        elif word.partition(" ")[0] in ends:
             return _sequence(parts), word
         elif word == "generation":
             parts.append(_generation(_block(tags, ("endgeneration",))[0]))
         elif word.startswith("if "):
-            chosen, end = _block(tags, ("else", "endif"))
-            other = _block(tags, ("endif",))[0] if end == "else" else _sequence([])
-            parts.append(_choice(_expression(_parsed(word[3:])), chosen, other))
+            parts.append(_branches(word[3:], tags))
+        elif given := re.fullmatch(r"set (\w+)\s*=(.+)", word, re.DOTALL):
+            parts.append(_assignment(given[1], _expression(_parsed(given[2]))))
         elif loop := re.fullmatch(r"for (\w+) in (.+)", word):
             parts.append(_loop(loop[1], _expression(_parsed(loop[2])), _block(tags, ("endfor",))[0]))
         else:
@@ -113,6 +130,15 @@ def _block(tags: Iterator[str], ends: tuple[str, ...]) -> tuple[Render, str]:
     return _sequence(parts), ""
 
 
+def _branches(condition: str, tags: Iterator[str]) -> Render:
+    chosen, end = _block(tags, ("elif", "else", "endif"))
+    if end.startswith("elif "):
+        other = _branches(end[5:], tags)
+    else:
+        other = _block(tags, ("endif",))[0] if end == "else" else _sequence([])
+    return _choice(_expression(_parsed(condition)), chosen, other)
+
+
 def _sequence(parts: list[Render | str]) -> Render:
     def render(names: dict, learned: bool) -> Iterator[Piece]:
         for part in parts:
@@ -140,10 +166,31 @@ def _choice(condition: Callable, chosen: Render, other: Render) -> Render:
     return lambda names, learned: (chosen if condition(names) else other)(names, learned)
 
 
+def _with_next(items: Iterable) -> Iterator[tuple]:
+    """Each item with the one after it, the last alone."""
+    held: tuple = ()
+    for item in items:
+        if held:
+            yield *held, item
+        held = (item,)
+    if held:
+        yield held
+
+
+def _assignment(name: str, expression: Callable) -> Render:
+    def render(names: dict, learned: bool) -> Iterator[Piece]:
+        names[name] = expression(names)
+        yield from ()
+
+    return render
+
+
 def _loop(name: str, items: Callable, inner: Render) -> Render:
     def render(names: dict, learned: bool) -> Iterator[Piece]:
-        for item in items(names):
-            yield from inner(names | {name: item}, learned)
+        # One item is read ahead, to know the last.
+        for k, (item, *more) in enumerate(_with_next(items(names))):
+            loop = {"first": k == 0, "last": not more, "index0": k, "index": k + 1}
+            yield from inner(names | {name: item, "loop": loop}, learned)
 
     return render
 
@@ -151,11 +198,16 @@ def _loop(name: str, items: Callable, inner: Render) -> Render:
 def compile_template(source: str) -> Callable[[Iterable[dict]], Iterator[Piece]]:
     """A function from the turns of a conversation to the pieces of its text.
 
-    Values are escaped, text of the template is not.  Turns may come from an
-    iterator; a piece is yielded as soon as it is known.
+    Values are escaped, text of the template and its constants are not.  Turns
+    may come from an iterator; a piece is yielded as soon as it is known.  They
+    are held in memory only for a template that does more than loop over them once.
     """
-    render, _ = _block((t for t in _TAG.split(source) if t), ("",))
-    return lambda turns: render({"turns": turns}, False)
+    source = re.sub(r"-([%}]})\s*", r"\1", re.sub(r"\s*({[{%])-", r"\1", source))
+    tags = [t for t in _TAG.split(source) if t]
+    render, _ = _block(iter(tags), ("",))
+    inside = " ".join(t[2:-2] for t in tags if _TAG.fullmatch(t))
+    once = len(re.findall(r"\bturns\b", inside)) == len(re.findall(r"\bfor \w+ in ", inside)) == len(re.findall(r"\bfor \w+ in turns\s", inside + " ")) == 1
+    return lambda turns: render({"turns": turns if once else list(turns)}, False)
 
 
 def rows_of(frames: Iterable[pd.DataFrame]) -> Iterator[tuple]:
@@ -187,7 +239,7 @@ def format_conversations(turns: DataFrame, template: str = CHAT_TEMPLATE) -> Dat
     partition.  Turns are taken in order of ``turn``, equal ones by role and text;
     rows that repeat are turns of their own.  Null roles and texts are empty.
     Conversations are rendered turn by turn, so a long one takes time but no
-    memory.
+    memory, unless the template reads its turns more than once.
     """
     ship_package(turns.sparkSession)
     compile_template(template)  # an error shows here rather than in a task

@@ -152,7 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
 
     Each token lies in exactly one piece.  What is left at the end of a
     partition goes into sequences whose lengths are powers of two, which need
-    no padding.  A null or empty text is a document of one token, ``end_id``.
+    no padding.  A control string of the vocabulary in a text keeps its own id.
+    A null or empty text is a document of one token, ``end_id``.
     Rows that repeat are packed each time, an empty table gives no pieces, and
     other columns are ignored.  ``docs`` should come from storage, so that a
     partition that is computed again has the same rows in the same order.
@@ -163,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     closing = int(end_id).to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer_path)
+        words = word_tokenizer(tokenizer_path, control=True)
         stream = _Stream(length, words.sentence_ends(), TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

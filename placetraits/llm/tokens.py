@@ -47,18 +47,24 @@ class _Words(dict):
 
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary file whose pre-tokenizer drops white space."""
+    """Encodes texts with a vocabulary file whose pre-tokenizer drops white space.
 
-    def __init__(self, path: str):
+    A control string of the vocabulary that stands in a text is encoded as the
+    characters it is made of, or, with ``control``, as its own id.
+    """
+
+    def __init__(self, path: str, control: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control
+        strings = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()] if control else []
+        self.whole = re.compile("|".join([_NOT_SPACE.pattern, *strings]))
         self.words = _Words(self.tokenizer)
 
     def packed(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; no text gives none."""
         if not text:
             return b""
-        if _NOT_SPACE.search(text):
+        if self.whole.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.words.__getitem__, text.split()))
@@ -72,6 +78,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, control: bool = False) -> WordTokenizer:
     """One tokenizer per vocabulary file and worker, so that tasks share its words."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, control)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from placetraits.llm import chat, chosen_path, decontamination, fingerprints, packing, repeats, sharding, surrogates, token_scan, toxicity
+from placetraits.llm.tokens import WordTokenizer
 
 from ..conftest import data_dir
 
@@ -238,3 +239,24 @@ def test_conversations_read_back(spark):
         chat.compile_template("{{ open('x') }}")
     with pytest.raises(ValueError):
         chat.compile_template("{% if true %}")
+
+
+def test_templates():
+    """Made-up turns; both loops see them all, and constants count as text of the template."""
+    turns = [{"role": "system", "text": " be kind "}, {"role": "user", "text": "a<|b"}, {"role": "assistant", "text": "ok"}]
+
+    def rendered(template):
+        return "".join(text for text, _ in chat.compile_template(template)(iter(turns)))
+
+    assert rendered("{% for t in turns %}{{ t.role }},{% endfor %}{% for t in turns %}{{ t['text'] }};{% endfor %}") == "system,user,assistant, be kind ;a<\\|b;ok;"
+    assert rendered("{% for c in 'xy' %}{% for t in turns %}{{ c }}{% endfor %}{% endfor %}") == "xxxyyy"
+    assert rendered("{{ '<|x' + '|>' }}{{ '<|x|>' }}") == "<|x|><|x|>"
+    assert rendered("{% set first = turns[0] %}{{ '|' + first.text | trim | upper }} {{ turns[-1].role }} {{ turns[1:] | length }}") == "|BE KIND assistant 2"
+    branches = "{% if t.role == 'user' %}U{% elif t.role == 'system' %}S{% else %}A{% endif %}"
+    assert rendered("{%- for t in turns -%}\n " + branches + "{% if not loop.last %}{{ loop.index }}-{% endif %}{% endfor %}") == "S1-U2-A"
+
+
+def test_control_strings_are_encoded_as_by_the_plain_call():
+    plain, words = Tokenizer.from_file(VOCABULARY), WordTokenizer(VOCABULARY, control=True)
+    for text in ["one<|endoftext|> Two", "<|startoftext|>", "<|ENDOFTEXT|> x", "don't stop"]:
+        assert np.frombuffer(words.packed(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
