@@ -31,9 +31,9 @@ from .words import mixed
 PASSAGE = 400
 #: Length of the passages compared first; one position in so many has one.
 SAMPLED, SPACING = 160, 32
-BLOCK_BYTES = 2 << 20
-#: Passages of which the merge has one range of hashes; a task takes some 100 bytes for each.
-RANGE_PASSAGES = 1 << 20
+BLOCK_BYTES = 1 << 20
+#: Passages of which the merge has one range of hashes; a task takes up to 100 bytes for each.
+RANGE_PASSAGES = 2 << 20
 #: Bytes of answers that are sent to every executor at most.
 BROADCAST_BYTES = 64 << 20
 _FACTOR = 0x5851F42D4C957F2D
