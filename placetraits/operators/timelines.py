@@ -93,12 +93,13 @@ def ranked_posts(posts: DataFrame, limit: int | None) -> DataFrame:
     """Each user's distinct posts ranked by id, highest first, up to ``limit``.
 
     A dense rank gives copies of a post the same rank, so ranks count distinct
-    posts; the limit is applied per map partition before the shuffle.  Copies
-    of a post are identical, so they are then dropped as whole rows, a hash
-    aggregate on the partitioning the window already made.
+    posts; the limit is applied per map partition before the shuffle.  Of rows
+    with the same rank the first stays, which takes no other columns than the
+    ranking itself: a caller who wants ids or counts moves no texts.
     """
     ranked = top_n(posts.select(*POST_COLUMNS), ["screen_name"], [F.col("post_id").desc()], limit, dense=True)
-    return ranked.distinct()
+    newest_first = Window.partitionBy("screen_name").orderBy(F.col("post_id").desc())
+    return ranked.withColumn("_above", F.lag("rank", 1, 0).over(newest_first)).filter("_above != rank").drop("_above")
 
 
 def recent_posts(posts: DataFrame, page_size: int = PAGE_SIZE, pages: int = PAGES) -> DataFrame:
@@ -180,7 +181,7 @@ def cursor_page(posts: DataFrame, cursors: DataFrame | None = None, page_size: i
     asks for the newest page.  Users without a cursor row are not paged when a
     cursor table is given.
     """
-    p = posts.select(*POST_COLUMNS)
+    p = posts.select("screen_name", "post_id")
     if cursors is not None:
         c = cursors.select("screen_name", "max_id")
         p = p.join(c, "screen_name").filter(F.col("max_id").isNull() | (F.col("post_id") <= F.col("max_id"))).drop("max_id")

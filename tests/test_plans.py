@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from placetraits.operators import timelines as tl
 from placetraits.plans import jobs
 
 from .conftest import data_dir
@@ -67,3 +68,13 @@ def test_reports_parse_the_feed_once_and_do_not_number_it(spark):
     for job in (jobs.region_hourly_volume, jobs.region_grid_density, jobs.users_in_several_regions):
         p = plan(job(spark, data_dir("sf0.01")))
         assert p.count("from_json(") == 1 and "Window" not in p
+
+
+def test_ids_and_counts_of_posts_move_no_texts(spark, tmp_path):
+    tl.parse_timeline_pages(spark.read.parquet(f"{data_dir('odd')}/timeline_pages.parquet")).write.parquet(f"{tmp_path}/posts")
+    posts = spark.read.parquet(f"{tmp_path}/posts")
+    counts = tl.recent_posts(posts).groupBy("screen_name").count()
+    for df in (tl.timeline_page(posts), tl.cursor_page(posts), counts):
+        assert "text" not in plan(df)
+    recent = tl.recent_posts(posts)
+    assert recent.count() == recent.select("screen_name", "post_id").distinct().count()
