@@ -56,15 +56,14 @@ class WordTokenizer:
     def __init__(self, path: str, control: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not control
-        strings = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()] if control else []
-        self.whole = re.compile("|".join([_NOT_SPACE.pattern, *strings]))
+        self.control = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if control else []
         self.words = _Words(self.tokenizer)
 
     def packed(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; no text gives none."""
         if not text:
             return b""
-        if self.whole.search(text):
+        if _NOT_SPACE.search(text) or any(c in text for c in self.control):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.words.__getitem__, text.split()))
