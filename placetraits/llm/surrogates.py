@@ -34,9 +34,12 @@ ACCENTS = ("áàâäãåéèêëíìîïóòôöõúùûüçñ", "aaaaaaeeeeiiii
 _TITLE = "|".join((*MALE_TITLES, *FEMALE_TITLES))
 #: What stands before a secret, in any case.
 _LABEL = "(?i:password|passwd|secret|token|api_key)"
-#: Smith, McDonald, O'Brien; initials may stand before it.
-_NAME = r"(?:\p{Lu}\.[ -]?)*\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:['’]?\p{Lu}\p{Ll}+)*"
-_INITIALS = r"^(?:\p{L}\.-?)+$"
+#: Smith or McDonald, up to where its letters end.  Groups without a bound repeat possessively (``++``), here and
+#: below: otherwise a run of some thousand names overflows the stack, which ends the executor.
+_WORD = r"(?:\p{Lu}\p{Ll}+)++(?!\p{L})"
+#: O'Brien too; initials may stand before it.
+_NAME = rf"(?:\p{{Lu}}\.[ -]?)*+(?:\p{{Lu}}['’])?{_WORD}(?:['’]{_WORD})*+"
+_INITIALS = r"^(?:\p{L}\.-?)++$"
 #: With a country code of 1, with another one, and two ways without.
 _PHONES = (
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}\b",
@@ -45,13 +48,13 @@ _PHONES = (
     r"(?<![\d.])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4})\b",
 )
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": "|".join(_PHONES),
     "social": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){3}\b|\b3\d{3}[ -]?\d{6}[ -]?\d{5}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? {_NAME}(?:[ -]{_NAME})*(?!\p{{L}})",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLE})\.? {_NAME}(?:[ -]{_NAME})*+",
     "secret": rf"\bAKIA[A-Z0-9]{{16}}\b|(?<={_LABEL} ?[=:] ?[\"']?)[\p{{L}}\p{{N}}+/_-]{{8,}}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())

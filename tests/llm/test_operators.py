@@ -124,6 +124,13 @@ def test_forms_of_phone_numbers_and_names(spark):
         assert form(new) == form(own), (own, new)
 
 
+def test_long_runs_of_names_get_surrogates(spark):
+    """Made-up texts that repeat one name or one part of an address thousands of times."""
+    rows = [(1, "so Mr" + " Abcd" * 8000), (2, "so a@b" + ".bc" * 8000)]
+    for r in surrogates.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect():
+        assert r.n_replaced == 1 and len(r.text) > 20000 and r.text != rows[r.doc_id - 1][1]
+
+
 def test_every_value_gets_a_surrogate_of_its_own(spark):
     """Made-up values: some have nothing but marks or letters of one script, some leave few others of their form."""
     secrets = ["________", "--------", "密码密码密码密码"]
