@@ -24,7 +24,8 @@ LEAST_TOKENS = 5
 SHARE = 0.6
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "mph", "kmh", "miles", "feet", "inches", "pounds", "percent", "dollars", "euros", "hours", "minutes", "seconds", "days", "weeks", "months", "years")
 #: A name is a run of capitalised words inside a sentence; its token starts with the space before it.
-TOKEN = r"(?<=[\p{Ll}\p{N},;:]) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*|\p{N}+(?:[.,:]\p{N}+)*|[\p{L}\p{M}]+"
+#: Groups repeat possessively (``*+``): otherwise a run of some thousand words or numbers overflows the stack, which ends the executor.
+TOKEN = r"(?<=[\p{Ll}\p{N},;:]) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*+|\p{N}+(?:[.,:]\p{N}+)*+|[\p{L}\p{M}]+"
 
 
 def tokens(text: Column) -> Column:

@@ -188,6 +188,14 @@ def test_changed_items_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in decontamination.leaked_items(docs, items).collect()} == set(range(9))
 
 
+def test_items_beside_long_runs_are_found(spark):
+    """Made-up texts that repeat one capitalised word or one number thousands of times."""
+    asked = "which of these seven old bridges over our river was built first by hand from grey stone and oak"
+    items = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so{' Abcd' * 20000} {asked}"), (2, f"{'1,' * 20000} {asked}"), (3, "1:" * 20000)], SCHEMA)
+    assert {r.doc_id for r in decontamination.leaked_items(docs, items).collect()} == {1, 2}
+
+
 def test_short_items_must_stand_whole(spark):
     """Made-up questions; a short one beside long ones doesn't change how those are found."""
     short = "What is the capital city of France today"
