@@ -30,6 +30,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files below a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes a Parquet table below ``path`` and returns it read back (lineage cut).
 

@@ -89,6 +89,15 @@ def distinct_stream(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
+def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
+    """``seq`` and the parsed ``columns`` of each message once; ``value`` is kept for bad messages only.
+
+    Copies are dropped after the parse, so that no raw text of a usable message is shuffled.
+    """
+    raw = F.when(F.col("outcome") != USABLE, F.col("value"))
+    return parse_messages(feed).withColumn("value", raw).select("seq", *columns).dropDuplicates(["seq"])
+
+
 def _run(writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Starts a query; ``state_partitions`` fixes its shuffle and state partitions.
 
@@ -180,7 +189,8 @@ def ingest_feed(
     ``then`` gets each micro-batch's arrivals and its number before the
     micro-batch counts as done; if that fails, both are repeated.
     """
-    parsed = parse_messages(distinct_stream(feed))
+    stored = [f.name for f in ARRIVALS.fields if f.name not in ("seq", "idx", "batch_id")]
+    parsed = distinct_messages(feed, *stored, "outcome", "value")
     spark = feed.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:

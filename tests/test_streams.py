@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from placetraits.operators import messages as msg
-from placetraits.plans import jobs
+from placetraits.plans import jobs, streams
 from placetraits.streaming import feed_streams as fst
 from placetraits.streaming import roster_stream as rst
 
@@ -114,3 +114,14 @@ def test_tagging_and_quarantine_equal_batch(spark, replay):
     want = msg.quarantine_bad_messages(jobs._parsed(spark, folder))
     assert rows(spark.read.parquet(f"{root}/quarantine"), cols) == rows(want, cols)
     assert rows(spark.read.parquet(f"{root}/tag/quarantine"), cols) == rows(want, cols)
+
+
+def test_a_large_feed_gets_more_partitions_than_cores(spark, tmp_path, monkeypatch):
+    """The feed counts as large here because a partition is made to stand for few bytes."""
+    folder = data_dir("odd")
+    size = os.path.getsize(f"{folder}/feed_messages.parquet")
+    monkeypatch.setattr(streams, "PARTITION_BYTES", size // 10, raising=False)
+    monkeypatch.setattr(streams, "job_dir", lambda spark, tables, job: f"{tmp_path}/{job}")
+    streams.stream_quarantine(spark, folder)
+    partitions = [name for name in os.listdir(f"{tmp_path}/stream_quarantine/_checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == -(-size // (size // 10)) > spark.sparkContext.defaultParallelism
