@@ -316,8 +316,13 @@ def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str,
     """
     public = arrivals.filter(F.col("protected") == F.lit(False)).select("post_id", "screen_name", "created_at", "lon", "lat")
     sights = tag_points(public, boxes).withColumn("hour", utc_hour(F.col("created_at")))
-    posts = sights.filter("post_id is not null").dropDuplicates(["region", "hour", "post_id"]).select("region", "hour", F.lit(1).alias("p"), F.lit(0).alias("u"))
-    users = sights.dropDuplicates(["region", "hour", "screen_name"]).select("region", "hour", F.lit(0).alias("p"), F.lit(1).alias("u"))
+
+    def distinct(column: str) -> DataFrame:
+        keys = ["region", "hour", column]
+        return sights.select(*keys).dropDuplicates(keys)
+
+    posts = distinct("post_id").filter("post_id is not null").select("region", "hour", F.lit(1).alias("p"), F.lit(0).alias("u"))
+    users = distinct("screen_name").select("region", "hour", F.lit(0).alias("p"), F.lit(1).alias("u"))
     counts = posts.unionByName(users).groupBy("region", "hour").agg(
         F.sum("p").cast("long").alias("n_posts"), F.sum("u").cast("long").alias("n_users")
     )
