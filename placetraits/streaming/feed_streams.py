@@ -30,12 +30,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..config import QUOTA
 from ..functions.columns import utc_day, utc_hour
 from ..functions.ranking import number_rows
-from ..operators.messages import MALFORMED, MISSING_USER, USABLE, parse_messages, quarantine_bad_messages
+from ..operators.messages import MALFORMED, MISSING_USER, USABLE, parse_messages, quarantine_bad_messages, seq_bucket_width
 from ..operators.regions import flag_in_any_box, tag_points
 from ..schemas import FEED_TABLE
 from ..session import ship_package
 from ..sources.sinks import path_exists, upsert_partitions
 
+#: Messages in a range that is numbered as one, about.
+NUMBERED_ROWS = 1 << 16
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ARRIVALS = T.StructType(
@@ -199,7 +201,8 @@ def ingest_feed(
             return
         batch.persist()
         usable = batch.filter(F.col("outcome") == USABLE)
-        numbered = number_rows(usable, "seq", "_local").withColumn("idx", F.col("_local") + F.lit(before))
+        width = seq_bucket_width(usable, NUMBERED_ROWS)
+        numbered = number_rows(usable, "seq", "_local", bucket_width=width).withColumn("idx", F.col("_local") + F.lit(before))
         arrivals = numbered.select(*[f.name for f in ARRIVALS.fields if f.name != "batch_id"])
         upsert_partitions(_with_batch(arrivals, batch_id), f"{out}/arrivals", ["batch_id"])
         upsert_partitions(_with_batch(quarantine_bad_messages(batch), batch_id), f"{out}/quarantine", ["batch_id"])
