@@ -287,7 +287,7 @@ def cap_stream(first_seen: DataFrame, quota: int = QUOTA) -> DataFrame:
     each region's ``quota`` earliest.
     """
     ship_package(first_seen.sparkSession)
-    return first_seen.groupBy("region").applyInPandasWithState(
+    return first_seen.select("region", "screen_name", "first_seq").groupBy("region").applyInPandasWithState(
         _cap_state(quota), CAPPED, "held long", "append", GroupStateTimeout.NoTimeout
     )
 
