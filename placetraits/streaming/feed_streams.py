@@ -133,7 +133,7 @@ def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
 
 def stream_tag_regions(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Public usable messages labelled by box into ``out/tagged``; bad ones into ``out/quarantine``."""
-    parsed = parse_messages(distinct_stream(feed))
+    parsed = distinct_messages(feed, "received_at", "outcome", "screen_name", "protected", "lon", "lat", "value")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -148,7 +148,7 @@ def stream_tag_regions(feed: DataFrame, boxes: DataFrame, out: str, checkpoint:
 
 def stream_quarantine(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Unusable messages appended to a Parquet sink, each exactly once."""
-    bad = quarantine_bad_messages(parse_messages(distinct_stream(feed)))
+    bad = quarantine_bad_messages(parse_messages(feed)).dropDuplicates(["seq"])
     return _run(bad.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now, state_partitions)
 
 
@@ -334,7 +334,7 @@ def stream_region_hourly_volume(arrivals: DataFrame, boxes: DataFrame, out: str,
 
 def stream_feed_quality(feed: DataFrame, boxes: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
     """Running daily counts of message outcomes, each distinct message once."""
-    parsed = flag_in_any_box(parse_messages(distinct_stream(feed)), boxes)
+    parsed = flag_in_any_box(distinct_messages(feed, "received_at", "outcome", "protected", "lon", "lat"), boxes)
     usable = F.col("outcome") == USABLE
     has_point = usable & F.col("lon").isNotNull() & F.col("lat").isNotNull()
     in_box = F.col("in_box")

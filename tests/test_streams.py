@@ -125,3 +125,18 @@ def test_a_large_feed_gets_more_partitions_than_cores(spark, tmp_path, monkeypat
     streams.stream_quarantine(spark, folder)
     partitions = [name for name in os.listdir(f"{tmp_path}/stream_quarantine/_checkpoint/state/0") if name.isdigit()]
     assert len(partitions) == -(-size // (size // 10)) > spark.sparkContext.defaultParallelism
+
+
+def test_raw_text_moves_for_bad_messages_only(spark, tmp_path, monkeypatch):
+    """Micro-batches come after the shuffle, so they show what it moved."""
+    folder, held, set_aside = data_dir("odd"), [], fst.quarantine_bad_messages
+
+    def look(batch):
+        held.append(batch.filter("outcome = 'usable' and value is not null").count())
+        return set_aside(batch)
+
+    monkeypatch.setattr(fst, "quarantine_bad_messages", look)
+    feed = fst.read_feed_stream(spark, folder, glob="feed_messages.parquet")
+    fst.ingest_feed(feed, f"{tmp_path}/in", f"{tmp_path}/in_checkpoint")
+    fst.stream_tag_regions(feed, spark.read.parquet(f"{folder}/geo_boxes.parquet"), f"{tmp_path}/tag", f"{tmp_path}/tag_checkpoint")
+    assert held == [0, 0]
